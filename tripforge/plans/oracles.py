@@ -1,17 +1,44 @@
 """DuckDB statements of what the jobs return, for the jobs whose output is exact.
 
-Each ``*.sql`` file beside this module is named for the result it computes;
-the tables it reads are views named after the parquet tables.
+``sql/valid_track.sql`` states the shared rules (validity, time parsing,
+track order, trips, legs and speed filling) as common table expressions;
+each other file in ``sql/`` states one result over them and is named for it.
+The tables are views named after the parquet tables.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-# Query name -> SQL file with its DuckDB statement.
-ORACLE_FILES: dict[str, str] = {}
+# Query name -> (result file, legs split at trip boundaries).
+ORACLE_FILES: dict[str, tuple[str, bool]] = {
+    "trip_summary": ("trips_per_group.sql", False),
+    "trip_summary_with_gap": ("trips_per_group.sql", True),
+    "impute_speed": ("filled_speeds.sql", False),
+    "order_events": ("ordered_events.sql", False),
+    "speed_readings": ("speed_reading_table.sql", False),
+    "stop_events": ("stop_event_table.sql", False),
+    "leg_speeds": ("leg_speed_table.sql", False),
+    "split_trips": ("trip_numbers.sql", False),
+    "hard_brake_count": ("hard_brake_counts.sql", False),
+    "hard_brake_events": ("hard_brake_event_list.sql", False),
+    "parse_event_time": ("parsed_event_times.sql", False),
+    "validate_telemetry": ("validated_telemetry.sql", False),
+    "daily_bus_report": ("daily_bus_table.sql", False),
+    "imputation_coverage": ("imputation_coverage_table.sql", False),
+}
+
+
+def _read(name: str) -> str:
+    return resources.files("tripforge.plans").joinpath("sql", name).read_text(encoding="utf-8")
+
+
+def oracle_statement(result_file: str, by_trip: bool) -> str:
+    """The full DuckDB statement: shared rules, then the result."""
+    key = ", trip_no" if by_trip else ""
+    body = _read("valid_track.sql") + "\n" + _read(result_file)
+    return "WITH " + body.replace("{trip_key}", key)
 
 
 def oracle_queries() -> dict[str, str]:
-    base = resources.files("tripforge.plans").joinpath("sql")
-    return {name: base.joinpath(fname).read_text(encoding="utf-8") for name, fname in ORACLE_FILES.items()}
+    return {name: oracle_statement(f, by_trip) for name, (f, by_trip) in ORACLE_FILES.items()}
