@@ -16,31 +16,36 @@ ISO_8601_PATTERN = (
 )
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, ISO_8601_PATTERN, group)
+# All eight groups of one match, joined by a separator that ISO text never holds.
+_GROUPS = "|".join(f"${i}" for i in range(1, 9))
 
 
 def _int_or_zero(text: Column) -> Column:
-    return F.when(text == "", F.lit(0)).otherwise(text.cast("int"))
+    return F.when(text == "", F.lit(0)).otherwise(text.try_cast("int"))
 
 
 def iso_instant(text: Column) -> Column:
-    """Parse ISO 8601 text into a ``timestamp``; null when it does not match."""
-    year, month, day = (_part(text, i).cast("int") for i in (1, 2, 3))
-    hour, minute, second = (_int_or_zero(_part(text, i)) for i in (4, 5, 6))
-    micros = F.rpad(F.substring(_part(text, 7), 1, 6), 6, "0").cast("long")
-    zone = _part(text, 8)
-    digits = F.regexp_replace(zone, r"[^0-9]", "")
-    off_h = F.substring(digits, 1, 2).cast("int")
-    off_m = F.substring(digits, 3, 2).cast("int")
+    """Parse ISO 8601 text into a ``timestamp``; null when it does not match.
+
+    One regex replacement captures every group in a single pass; the groups
+    are then read by position.
+    """
+    parts = F.split(F.regexp_replace(text, ISO_8601_PATTERN, _GROUPS), r"\|", 8)
+    year, month, day = (F.get(parts, i).try_cast("int") for i in (0, 1, 2))
+    hour, minute, second = (_int_or_zero(F.get(parts, i)) for i in (3, 4, 5))
+    micros = F.rpad(F.substring(F.get(parts, 6), 1, 6), 6, "0").try_cast("long")
+    zone = F.get(parts, 7)
+    digits = F.regexp_replace(zone, ":", "")
+    off_h = F.substring(digits, 2, 2).try_cast("int")
+    off_m = F.substring(digits, 4, 2).try_cast("int")
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_s = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(sign * (off_h * 3600 + off_m * 60))
     zone_ok = (zone == "") | (zone == "Z") | ((off_h <= 18) & (off_m <= 59))
     wall = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"), F.lit("UTC"))
-    instant = F.timestamp_micros(F.unix_micros(wall) + micros - offset_s.cast("long") * 1_000_000)
+    instant = F.timestamp_micros(F.unix_micros(wall) + micros - offset_s.try_cast("long") * 1_000_000)
     return F.when(text.rlike(ISO_8601_PATTERN) & (second < 60) & zone_ok, instant)
 
 
 def utc_day(ts: Column) -> Column:
     """Calendar date of an instant in UTC, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).try_cast("int"))

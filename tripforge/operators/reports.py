@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from tripforge.functions import utc_day
 from tripforge.operators.prepare import is_valid_event, normalize_events, with_event_time
 from tripforge.operators.summary import trip_summary
-from tripforge.operators.tracks import imputed_track, number_trips, sequence_track
+from tripforge.operators.tracks import imputed_track, number_trips
 from tripforge.schema import HARD_BRAKE_G, SLICE_S
 
 SPEED_LIMIT_KPH = 80.0
@@ -108,7 +108,7 @@ def hard_brake_hotspots(valid: DataFrame, cell_deg: float = 0.01) -> DataFrame:
 
 
 def _trip_events(valid: DataFrame, gap_s: int, slice_s: int) -> DataFrame:
-    return number_trips(sequence_track(valid, slice_s=slice_s), gap_s)
+    return number_trips(valid, gap_s, slice_s=slice_s)
 
 
 def trip_duration_stats(valid: DataFrame, gap_s: int, slice_s: int = SLICE_S) -> DataFrame:

@@ -42,64 +42,75 @@ def slice_of(ts: Column, slice_s: int = SLICE_S) -> Column:
 
 
 def sequence_track(events: DataFrame, keys: Sequence[str] = ("busId",),
-                   next_fields: Sequence[str] = NEXT_FIELDS, slice_s: int = SLICE_S) -> DataFrame:
+                   next_fields: Sequence[str] = NEXT_FIELDS, slice_s: int = SLICE_S,
+                   gap_s: int | None = None) -> DataFrame:
     """Number each key's events and attach the next event's fields.
 
     Adds ``seq`` (1-based position within the key), ``next`` (struct of
     ``next_fields`` of the following event, null for the last) and the helper
     columns ``_key``, ``_slice`` and ``_pos`` (position inside the slice) that
-    downstream aggregations use to stay partitioned.
+    downstream aggregations use to stay partitioned. With ``gap_s``, also adds
+    ``trip_no`` (1 for a key's first event, +1 after each silence longer than
+    ``gap_s``; exactly ``gap_s`` stays in the trip) and clears ``next`` where it
+    would cross into the next trip.
+
+    Plan: one hash exchange on (key, slice) feeds a single window pass. The
+    per-slice table is aggregated from that same pass (the exchange is reused,
+    so input is read and parsed once), ordered per key, and joined back on
+    (key, slice), which keeps the big side's partitioning.
     """
     keys = list(keys)
     order_cols = _order_columns(events)
     base = (events
             .withColumn("_key", F.struct(*[F.col(k) for k in keys]))
             .withColumn("_slice", slice_of(F.col("event_ts"), slice_s)))
-    nxt = F.struct(*[F.col(c) for c in next_fields])
+    fields = list(dict.fromkeys([*next_fields, "event_ts"]))
+    nxt = F.struct(*[F.col(c) for c in fields])
     in_slice = Window.partitionBy("_key", "_slice").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     ranked = (base
               .withColumn("_pos", F.row_number().over(in_slice))
               .withColumn("_next_in_slice", F.lead(nxt).over(in_slice)))
-    # One row per (key, slice): its size and its first event, pre-aggregated map-side.
-    slices = (base.groupBy("_key", "_slice")
-              .agg(F.count(F.lit(1)).alias("_n"), F.min_by(nxt, order_key(order_cols)).alias("_first")))
+    gap_us = None if gap_s is None else F.lit(int(gap_s) * 1_000_000)
+    aggs = [F.max("_pos").alias("_n"), F.min_by(nxt, "_pos").alias("_first")]
+    if gap_s is not None:
+        # A trip starts inside a slice where the previous event is over a gap earlier.
+        prev_us = F.unix_micros(F.lag("event_ts").over(in_slice))
+        ranked = ranked.withColumn(
+            "_start", F.coalesce((F.unix_micros("event_ts") - prev_us) > gap_us, F.lit(False)).cast("int"))
+        ranked = ranked.withColumn(
+            "_starts_upto", F.sum("_start").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+        aggs += [F.max("event_ts").alias("_last_ts"), F.sum("_start").alias("_starts")]
+    slices = ranked.groupBy("_key", "_slice").agg(*aggs)
     across = Window.partitionBy("_key").orderBy("_slice")
-    slices = slices.select(
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    cols = [
         "_key", "_slice",
-        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .cast("long").alias("_offset"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_offset"),
         F.lead("_first").over(across).alias("_next_slice_first"),
-    )
-    return (ranked.join(slices, ["_key", "_slice"], "inner")
-            .withColumn("seq", (F.col("_offset") + F.col("_pos")).cast("long"))
-            .withColumn("next", F.coalesce(F.col("_next_in_slice"), F.col("_next_slice_first")))
-            .drop("_offset", "_next_in_slice", "_next_slice_first"))
-
+    ]
+    if gap_s is not None:
+        # The slice's first event starts a trip when the previous slice ended over a gap earlier.
+        slices = slices.withColumn("_edge", F.coalesce(
+            (F.unix_micros("_first.event_ts") - F.unix_micros(F.lag("_last_ts").over(across))) > gap_us,
+            F.lit(False)).cast("int"))
+        slices = slices.withColumn("_slice_starts", F.col("_starts") + F.col("_edge"))
+        cols += [(F.coalesce(F.sum("_slice_starts").over(before), F.lit(0)) + F.col("_edge")).alias("_trips_before")]
+    out = (ranked.join(slices.select(*cols), ["_key", "_slice"], "inner")
+           .withColumn("seq", (F.col("_offset") + F.col("_pos")).cast("long"))
+           .withColumn("next", F.coalesce(F.col("_next_in_slice"), F.col("_next_slice_first")))
+           .drop("_offset", "_next_in_slice", "_next_slice_first"))
+    if gap_s is not None:
+        out = (out.withColumn("trip_no", (F.lit(1) + F.col("_trips_before") + F.col("_starts_upto")).cast("int"))
+               .withColumn("next", F.when(
+                   (F.unix_micros("next.event_ts") - F.unix_micros("event_ts")) <= gap_us, F.col("next")))
+               .drop("_start", "_starts_upto", "_trips_before"))
+    return out
 
-def number_trips(tracked: DataFrame, gap_s: int) -> DataFrame:
-    """Add ``trip_no``: 1 for a key's first event, +1 after every silence over ``gap_s``.
 
-    Works on the output of ``sequence_track``: a trip ends at an event whose
-    next event is more than ``gap_s`` seconds later (exactly ``gap_s`` stays in
-    the trip). Counting those ends before each event is a running sum done per
-    slice plus a prefix over slices, like the numbering itself.
-    """
-    ends = F.coalesce(
-        (F.unix_micros(F.col("next.event_ts")) - F.unix_micros(F.col("event_ts"))) > F.lit(gap_s * 1_000_000),
-        F.lit(False),
-    ).cast("int")
-    flagged = tracked.withColumn("_ends", ends)
-    in_slice = (Window.partitionBy("_key", "_slice").orderBy("_pos")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    flagged = flagged.withColumn("_ends_before", F.coalesce(F.sum("_ends").over(in_slice), F.lit(0)))
-    totals = flagged.groupBy("_key", "_slice").agg(F.sum("_ends").alias("_slice_ends"))
-    across = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select("_key", "_slice",
-                           F.coalesce(F.sum("_slice_ends").over(across), F.lit(0)).alias("_ends_offset"))
-    return (flagged.join(totals, ["_key", "_slice"], "inner")
-            .withColumn("trip_no", (F.lit(1) + F.col("_ends_offset") + F.col("_ends_before")).cast("int"))
-            .withColumn("next", F.when(F.col("_ends") == 0, F.col("next")))
-            .drop("_ends", "_ends_before", "_ends_offset"))
+def number_trips(events: DataFrame, gap_s: int, keys: Sequence[str] = ("busId",),
+                 slice_s: int = SLICE_S) -> DataFrame:
+    """Valid events in track order with ``seq``, ``next`` and ``trip_no`` for a ``gap_s`` silence."""
+    return sequence_track(events, keys, slice_s=slice_s, gap_s=gap_s)
 
 
 def with_legs(tracked: DataFrame) -> DataFrame:
@@ -127,10 +138,7 @@ def fill_speed(legged: DataFrame) -> DataFrame:
 def imputed_track(valid: DataFrame, keys: Sequence[str] = ("busId",), gap_s: int | None = None,
                   slice_s: int = SLICE_S) -> DataFrame:
     """Valid events with ``seq``, legs and filled speeds; split into trips when ``gap_s`` is set."""
-    tracked = sequence_track(valid, keys, slice_s=slice_s)
-    if gap_s is not None:
-        tracked = number_trips(tracked, gap_s)
-    return fill_speed(with_legs(tracked))
+    return fill_speed(with_legs(sequence_track(valid, keys, slice_s=slice_s, gap_s=gap_s)))
 
 
 # ---------------------------------------------------------------- flat outputs
@@ -181,7 +189,7 @@ def impute_speed(valid: DataFrame, slice_s: int = SLICE_S) -> DataFrame:
 
 def split_trips(valid: DataFrame, gap_s: int, slice_s: int = SLICE_S) -> DataFrame:
     """Each valid event with its bus's trip number; silences over ``gap_s`` start a trip."""
-    return (number_trips(sequence_track(valid, slice_s=slice_s), gap_s)
+    return (number_trips(valid, gap_s, slice_s=slice_s)
             .select("busId", "eventId", "event_ts", "trip_no"))
 
 
