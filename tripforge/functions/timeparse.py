@@ -16,34 +16,37 @@ ISO_8601_PATTERN = (
 )
 
 
-# All eight groups of one match, joined by a separator that ISO text never holds.
-_GROUPS = "|".join(f"${i}" for i in range(1, 9))
-
-
-def _int_or_zero(text: Column) -> Column:
-    return F.when(text == "", F.lit(0)).otherwise(text.try_cast("int"))
+_DATE = r"\d{4}-\d{2}-\d{2}"
+_ZONE = r"(Z|[+-]\d{2}:?\d{2})?$"
+
+# Rewrites, applied in order, that bring every accepted form to
+# yyyy-MM-ddTHH:mm:ss.ffffff followed by Z or +hh:mm. In "$2000000" Java reads
+# group 2 followed by six zeros, since no group 20 exists.
+_CANONICAL_STEPS = (
+    (rf"^({_DATE}){_ZONE}", "$1T00:00$2"),                                 # date only: midnight
+    (rf"^({_DATE}T\d{{2}}:\d{{2}}){_ZONE}", "$1:00$2"),                    # minutes only: 00 seconds
+    (rf"^({_DATE}T\d{{2}}:\d{{2}}:\d{{2}}){_ZONE}", "$1.0$2"),            # no fraction
+    (rf"^({_DATE}T\d{{2}}:\d{{2}}:\d{{2}})[.,](\d+){_ZONE}", "$1.$2000000$3"),  # pad the fraction
+    (r"^(.{20}\d{6})\d*", "$1"),                                          # keep six fraction digits
+    (r"(\.\d{6})$", "$1Z"),                                               # no offset: UTC
+    (r"([+-]\d{2})(\d{2})$", "$1:$2"),                                    # +hhmm to +hh:mm
+)
+_CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def iso_instant(text: Column) -> Column:
     """Parse ISO 8601 text into a ``timestamp``; null when it does not match.
 
-    One regex replacement captures every group in a single pass; the groups
-    are then read by position.
+    The text is checked once against the full pattern, rewritten by a short
+    chain of anchored replacements into one canonical form with an explicit
+    offset, and parsed with a strict formatter, which rejects impossible
+    dates and times. The expression stays small and linear, so it stays
+    cheap even where Spark copies it into a pushed-down filter.
     """
-    parts = F.split(F.regexp_replace(text, ISO_8601_PATTERN, _GROUPS), r"\|", 8)
-    year, month, day = (F.get(parts, i).try_cast("int") for i in (0, 1, 2))
-    hour, minute, second = (_int_or_zero(F.get(parts, i)) for i in (3, 4, 5))
-    micros = F.rpad(F.substring(F.get(parts, 6), 1, 6), 6, "0").try_cast("long")
-    zone = F.get(parts, 7)
-    digits = F.regexp_replace(zone, ":", "")
-    off_h = F.substring(digits, 2, 2).try_cast("int")
-    off_m = F.substring(digits, 4, 2).try_cast("int")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_s = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(sign * (off_h * 3600 + off_m * 60))
-    zone_ok = (zone == "") | (zone == "Z") | ((off_h <= 18) & (off_m <= 59))
-    wall = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"), F.lit("UTC"))
-    instant = F.timestamp_micros(F.unix_micros(wall) + micros - offset_s.try_cast("long") * 1_000_000)
-    return F.when(text.rlike(ISO_8601_PATTERN) & (second < 60) & zone_ok, instant)
+    canon = text
+    for pattern, replacement in _CANONICAL_STEPS:
+        canon = F.regexp_replace(canon, pattern, replacement)
+    return F.when(text.rlike(ISO_8601_PATTERN), F.try_to_timestamp(canon, F.lit(_CANONICAL_FORMAT)))
 
 
 def utc_day(ts: Column) -> Column:
