@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tripforge.functions import elapsed_seconds, haversine_m, leg_speed_kph
 from tripforge.schema import EVENT_FIELDS, SLICE_S
+from tripforge.session import materialize
 
 # Sort key of a track after the bus key: instant, event id, then every other field.
 ORDER_COLUMNS = ("event_ts", "eventId", "eventTime", "dongleId", "driverId", "driverPhoneId",
@@ -54,10 +55,10 @@ def sequence_track(events: DataFrame, keys: Sequence[str] = ("busId",),
     ``gap_s``; exactly ``gap_s`` stays in the trip) and clears ``next`` where it
     would cross into the next trip.
 
-    Plan: one hash exchange on (key, slice) feeds a single window pass. The
-    per-slice table is aggregated from that same pass (the exchange is reused,
-    so input is read and parsed once), ordered per key, and joined back on
-    (key, slice), which keeps the big side's partitioning.
+    Plan: one hash exchange on (key, slice) feeds a single window pass, which
+    is checkpointed so input is read and parsed once. The per-slice table is
+    aggregated from the checkpoint without a shuffle, ordered per key, and
+    joined back on (key, slice), which keeps the big side's partitioning.
     """
     keys = list(keys)
     order_cols = _order_columns(events)
@@ -80,6 +81,7 @@ def sequence_track(events: DataFrame, keys: Sequence[str] = ("busId",),
         ranked = ranked.withColumn(
             "_starts_upto", F.sum("_start").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
         aggs += [F.max("event_ts").alias("_last_ts"), F.sum("_start").alias("_starts")]
+    ranked = materialize(ranked)
     slices = ranked.groupBy("_key", "_slice").agg(*aggs)
     across = Window.partitionBy("_key").orderBy("_slice")
     before = across.rowsBetween(Window.unboundedPreceding, -1)
