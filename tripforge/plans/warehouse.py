@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tripforge.operators import anomalies, quality, reports, sketches, sites, summary, tracks
-from tripforge.operators.prepare import normalize_events, validate_events, valid_events, with_event_time
+from tripforge.operators.prepare import normalize_events, valid_events, with_event_time
 from tripforge.plans import jobs
-from tripforge.schema import KAFKA_RECORD_SCHEMA, MESSAGE_FIELDS, TRIP_COLUMNS, TRIP_GAP_S
+from tripforge.schema import KAFKA_RECORD_SCHEMA, TRIP_COLUMNS, TRIP_GAP_S
 from tripforge.session import workspace_dir
-from tripforge.sinks.documents import FolderSender, deliver_documents, endpoint_response, trips_to_json
+from tripforge.sinks.documents import FolderSender, deliver_documents, trips_to_json
 from tripforge.sinks.snapshots import read_latest
 from tripforge.sources.landing import parse_json_lines
 from tripforge.sources.messages import decode_messages
@@ -108,12 +108,9 @@ def trip_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid and rejected rows with reasons; both sides are also written out."""
-    out = run_folder(spark, "validate")
-    checked = validate_events(with_event_time(normalize_events(telemetry(spark, data_dir))))
-    checked.filter(~F.col("rejected")).drop("reasons", "rejected", "strict_rejected") \
-        .write.mode("overwrite").parquet(f"{out}/valid")
-    checked.filter(F.col("rejected")).write.mode("overwrite").parquet(f"{out}/quarantine")
+    """Valid and rejected rows with reasons, written as one table partitioned
+    by status (the rejected partition is the quarantine) and read back."""
+    checked = jobs.write_checked(telemetry(spark, data_dir), f"{run_folder(spark, 'validate')}/events")
     return checked.select("eventId", "busId", "eventTime", "event_ts", "reasons", "rejected", "strict_rejected")
 
 
