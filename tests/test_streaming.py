@@ -53,3 +53,33 @@ def test_last_positions_match_batch(spark, data_root):
                                                F.struct("event_ts", "eventId")).alias("p"))
     want = last.select("busId", "p.eventTime", "p.event_ts", "p.lat", F.col("p.lon").alias("long"), "p.speed")
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_activity_windows_equal_closed_batch_windows(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    got = warehouse.streamed_bus_activity(spark, data_dir)
+    decoded = warehouse.decoded_message_table(spark, data_dir).filter("decoded")
+    valid = valid_events(decoded.drop("partition", "offset", "decoded")).dropDuplicates()
+    newest = valid.agg(F.max("event_ts")).first()[0]
+    want = (valid.groupBy("busId", F.window("event_ts", "15 minutes").alias("w"))
+            .agg(F.count(F.lit(1)).alias("n_events"), F.count_if(F.col("gForce") < -0.5).alias("hard_brakes"),
+                 F.max("speed").alias("max_speed"))
+            .filter(F.col("w.end") <= F.lit(newest) - F.expr("INTERVAL 10 MINUTES"))
+            .select("busId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "n_events", "hard_brakes", "max_speed"))
+    assert spark_rows(got) == spark_rows(want)
+
+
+def test_stream_delivery_logs_every_closed_trip_once(spark, data_root):
+    from tripforge.sinks.documents import FolderSender, delivery_handler
+    from tripforge.streaming.runner import run_batches
+
+    data_dir = f"{data_root}/sf0.001"
+    out = f"{workspace_dir(spark)}/test-deliver/{uuid.uuid4().hex}"
+    events = stream_jobs.message_events(warehouse.message_stream(spark, data_dir))
+    trips = stream_jobs.closed_trips(events, "30 minutes", "10 minutes")
+    run_batches(trips, delivery_handler(FolderSender(f"{out}/service"), f"{out}/log"), f"{out}/checkpoint")
+    log = spark.read.parquet(f"{out}/log")
+    expected = warehouse.streamed_trip_summary(spark, data_dir)
+    assert log.count() == expected.count()
+    assert log.select("busId", "tripStartTime").distinct().count() == log.count()
