@@ -329,8 +329,9 @@ def _stream_to_table(spark: SparkSession, df: DataFrame, job: str, output_mode:
 
 
 def streamed_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = stream_jobs.message_events(message_stream(spark, data_dir))
-    return _stream_to_table(spark, stream_jobs.closed_trips(events, GAP, WATERMARK), "stream-trips")
+    """Closed trips from the topic read as a stream; undecodable records are quarantined."""
+    return stream_jobs.message_trip_job(spark, message_stream(spark, data_dir), run_folder(spark, "stream-trips"),
+                                        GAP, WATERMARK)
 
 
 def streamed_hard_brake_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
