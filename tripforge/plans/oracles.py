@@ -26,6 +26,25 @@ ORACLE_FILES: dict[str, tuple[str, bool]] = {
     "validate_telemetry": ("validated_telemetry.sql", False),
     "daily_bus_report": ("daily_bus_table.sql", False),
     "imputation_coverage": ("imputation_coverage_table.sql", False),
+    "fuel_consumed": ("fuel_consumed_table.sql", False),
+    "distance_covered": ("distance_covered_table.sql", False),
+    "trip_identity": ("trip_identity_table.sql", False),
+    "trip_bounds": ("trip_bounds_table.sql", False),
+    "bus_last_position": ("last_positions.sql", False),
+    "speeding_list": ("speeding_list_table.sql", False),
+    "speeding_over_limit": ("speeding_over_limit_table.sql", False),
+    "bus_stops": ("bus_stop_lists.sql", False),
+    "pair_events": ("event_pairs.sql", False),
+    "leg_distances": ("leg_distance_table.sql", False),
+    "gps_jumps": ("gps_jump_table.sql", False),
+    "trip_duration_stats": ("trip_duration_table.sql", False),
+    "trip_identity_changes": ("trip_identity_change_table.sql", False),
+    "driver_safety_report": ("driver_safety_table.sql", False),
+    "speed_imputation_check": ("speed_imputation_quality.sql", False),
+    "hard_brake_hotspots": ("hard_brake_hotspot_table.sql", False),
+    "duplicate_events": ("duplicate_event_table.sql", False),
+    "odometer_anomalies": ("odometer_anomaly_table.sql", False),
+    "refuel_events": ("refuel_event_table.sql", False),
 }
 
 
