@@ -159,3 +159,17 @@ def test_documents_keep_nulls_and_key_order(spark):
 def test_hard_brake_threshold_is_strict(spark):
     got = [r.eventId for r in tracks.hard_brake_events(valid_events(frame(spark, HAND_CHECKED))).collect()]
     assert sorted(got) == ["e03", "e04"]
+
+
+def test_documents_round_trip_exactly(spark, data_root):
+    import uuid
+
+    from tripforge.plans.jobs import export_trip_documents
+    from tripforge.session import workspace_dir
+    from tripforge.sinks.documents import read_documents
+
+    trips = summary.trip_summary(valid_events(warehouse.telemetry(spark, f"{data_root}/odd")))
+    folder = f"{workspace_dir(spark)}/test-docs/{uuid.uuid4().hex}"
+    docs = export_trip_documents(spark, trips, folder)
+    assert docs.count() == trips.count()
+    assert spark_rows(read_documents(spark, folder)) == spark_rows(trips)
