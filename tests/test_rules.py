@@ -121,6 +121,7 @@ def _records(spark, values):
 
 
 def test_decode_messages(spark):
+    # Made-up messages, one per decoding rule.
     good = {"busId": "b", "eventTime": "2017-05-01T08:00:00Z", "lat": 1.0, "long": 2.0, "fw": "x"}
     values = [json.dumps(good), "{oops", json.dumps({**good, "lat": "1.5"}), json.dumps({**good, "battery": "x"}),
               json.dumps(good).replace('"lat": 1.0', '"lat": "NaN"'), json.dumps({**good, "busId": 7}),
@@ -137,6 +138,7 @@ def test_decode_messages(spark):
 
 
 def test_parse_json_lines(spark):
+    # Made-up gateway lines: byte-order mark, carriage return, blanks, an array and a broken line.
     good = {"busId": "b", "eventTime": "2017-05-01T08:00:00Z", "lat": 1.0, "long": 2.0}
     lines = [("f", 1, "﻿" + json.dumps(good) + "\r"), ("f", 2, ""), ("f", 3, "  "),
              ("f", 4, json.dumps([good, {**good, "busId": "c"}])), ("f", 5, "{trunc"), ("f", 6, json.dumps(good))]
