@@ -44,7 +44,7 @@ def slice_of(ts: Column, slice_s: int = SLICE_S) -> Column:
 
 def sequence_track(events: DataFrame, keys: Sequence[str] = ("busId",),
                    next_fields: Sequence[str] = NEXT_FIELDS, slice_s: int = SLICE_S,
-                   gap_s: int | None = None) -> DataFrame:
+                   gap_s: int | None = None, materialized: bool = True) -> DataFrame:
     """Number each key's events and attach the next event's fields.
 
     Adds ``seq`` (1-based position within the key), ``next`` (struct of
@@ -56,7 +56,7 @@ def sequence_track(events: DataFrame, keys: Sequence[str] = ("busId",),
     would cross into the next trip.
 
     Plan: one hash exchange on (key, slice) feeds a single window pass, which
-    is checkpointed so input is read and parsed once. The per-slice table is
+    is checkpointed (``materialized``) so input is read and parsed once. The per-slice table is
     aggregated from the checkpoint without a shuffle, ordered per key, and
     joined back on (key, slice), which keeps the big side's partitioning.
     """
@@ -81,7 +81,8 @@ def sequence_track(events: DataFrame, keys: Sequence[str] = ("busId",),
         ranked = ranked.withColumn(
             "_starts_upto", F.sum("_start").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
         aggs += [F.max("event_ts").alias("_last_ts"), F.sum("_start").alias("_starts")]
-    ranked = materialize(ranked)
+    if materialized:
+        ranked = materialize(ranked)
     slices = ranked.groupBy("_key", "_slice").agg(*aggs)
     across = Window.partitionBy("_key").orderBy("_slice")
     before = across.rowsBetween(Window.unboundedPreceding, -1)
