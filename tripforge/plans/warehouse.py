@@ -18,7 +18,7 @@ from tripforge.operators.prepare import normalize_events, valid_events, with_eve
 from tripforge.plans import jobs
 from tripforge.schema import KAFKA_RECORD_SCHEMA, TRIP_COLUMNS, TRIP_GAP_S
 from tripforge.session import workspace_dir
-from tripforge.sinks.documents import FolderSender, deliver_documents, trips_to_json
+from tripforge.sinks.documents import FolderSender, post_trips
 from tripforge.sinks.snapshots import read_latest
 from tripforge.sources.landing import parse_json_lines
 from tripforge.sources.messages import decode_messages
@@ -197,8 +197,8 @@ def trips_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every trip document (here to a shared folder) and return the delivery log."""
     out = run_folder(spark, "deliveries")
-    docs = trips_to_json(summary.trip_summary(valid_telemetry(spark, data_dir)))
-    deliver_documents(docs, FolderSender(f"{out}/service")).write.mode("overwrite").parquet(f"{out}/log")
+    trips = summary.trip_summary(valid_telemetry(spark, data_dir))
+    post_trips(trips, FolderSender(f"{out}/service")).write.mode("overwrite").parquet(f"{out}/log")
     return spark.read.parquet(f"{out}/log")
 
 
