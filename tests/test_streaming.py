@@ -83,3 +83,13 @@ def test_stream_delivery_logs_every_closed_trip_once(spark, data_root):
     expected = warehouse.streamed_trip_summary(spark, data_dir)
     assert log.count() == expected.count()
     assert log.select("busId", "tripStartTime").distinct().count() == log.count()
+
+
+def test_alert_stream_restart_neither_repeats_nor_loses(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    out = f"{workspace_dir(spark)}/test-alerts/{uuid.uuid4().hex}"
+    for _ in range(2):
+        events = stream_jobs.message_events(warehouse.message_stream(spark, data_dir))
+        run_available(stream_jobs.hard_brake_alerts(events), f"{out}/sink", f"{out}/checkpoint")
+        rows = spark_rows(spark.read.parquet(f"{out}/sink"))
+    assert rows == spark_rows(warehouse.streamed_hard_brake_alerts(spark, data_dir))
