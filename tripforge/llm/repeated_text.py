@@ -234,11 +234,11 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     runs = texts.mapInArrow(_find_runs, "doc_id long, text_hash long, key long, begin long, stop long")
     shared = runs.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    by_text = (runs.join(shared, "key").join(firsts.select("first.*"), ["doc_id", "text_hash"])
-               .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("key", "begin", "stop")).alias("runs")))
+    by_text = saved(runs.join(shared, "key").join(firsts.select("first.*"), ["doc_id", "text_hash"])
+                    .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("key", "begin", "stop")).alias("runs")), "runs-by-text")
     pieces = saved(texts.join(by_text, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "runs")
                    .mapInArrow(_cut_runs, "doc_id long, text_hash long, key long, begin long, data binary")
-                   .withColumn("data_hash", F.xxhash64("data")), "runs")
+                   .withColumn("data_hash", F.xxhash64("data")), "run-bytes")
 
     place = F.struct("doc_id", "text_hash", "begin")
     variants = pieces.groupBy("key", "data_hash").agg(F.min(place).alias("first"), F.min_by("data", place).alias("data"))
@@ -249,7 +249,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     several = variants.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     matched = (variants.join(several, "key").select("key", "first.*", "data").repartition("key").sortWithinPartitions("key")
                .mapInPandas(_match_shards, "doc_id long, text_hash long, begin long, stop long"))
-    return copies.unionByName(later).unionByName(matched)
+    return saved(copies.unionByName(later).unionByName(matched), "repeated-spans")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

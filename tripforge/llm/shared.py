@@ -13,6 +13,8 @@ from tripforge.session import workspace_dir
 SPACE = r"[ \t-\r]"     # white space between words: U+0020 and U+0009 to U+000D
 WORD = r"[^ \t-\r]+"
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Maps ASCII capitals to small letters and ASCII signs to spaces.
 _PLAIN = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 
@@ -31,11 +33,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared workspace and read it back.
 
     This cuts the lineage: several consumers share one computation, and a lost
-    executor costs a re-read of files that all machines can reach.
+    executor costs a re-read of files that all machines can reach. The job's shuffle
+    files are freed as soon as the table stands.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_folder(df.sparkSession, name)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def running_total(df: DataFrame, group: str, bucket: str, order: list, value: str, name: str) -> DataFrame:
