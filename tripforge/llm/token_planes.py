@@ -13,6 +13,7 @@ shard with the position of its first id in the whole corpus.
 
 import os
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, text)) + self.end for text in words]
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str, end_id: int) -> WordEncoder:
+    """One encoder per Python worker: the words that it knows serve all tasks that the worker runs."""
+    return WordEncoder(path, end_id)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id_col: str = "doc_id",
                  text_col: str = "text", plane_bits: int = 8) -> str:
     """Encode ``docs`` with the tokenizer file ``tokenizer`` and write them below ``path``.
@@ -81,7 +88,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id
     Documents stand in ascending order of ``id_col``, null first; repeated ids stand together.
     """
     def pack(batches):
-        encoder, shard = WordEncoder(tokenizer, end_id), TaskContext.get().partitionId()
+        encoder, shard = _encoder(tokenizer, end_id), TaskContext.get().partitionId()
         ids, coded, size, segment, start = [], [], 0, 0, 0
 
         def full():
