@@ -1,7 +1,7 @@
 """Drop recurring lines by their template: a log-parsing tree of fixed depth in DataFrame operations.
 
 A line goes down the tree by its number of words and its leading words to a leaf. Fields
-that vary by nature (numbers, dates, addresses, hexadecimal codes) are replaced by a
+that vary by nature (numbers, dates, addresses) are replaced by a
 mark beforehand. In a leaf, lines that agree with its most common line in most words
 share its template, so fields that vary in words are generalised as well.
 """
@@ -9,60 +9,58 @@ share its template, so fields that vary in words are generalised as well.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripforge.llm.shared import SPACE, saved
+from tripforge.llm.shared import saved
 
-MIN_DOCUMENTS = 10      # a template that so many documents hold is boilerplate
+MIN_DOCUMENTS = 10      # a template that so many different texts hold is boilerplate
 DEPTH = 2               # leading words that choose the leaf
 SIMILAR = 0.75          # share of words in which a line must agree with its leaf's template
 FIELD_WORDS = 16        # longer lines are running text: their template is the line with its marks
 
-# Words that are a field: an e-mail or web address, or anything with a digit.
-FIELD = r"[^ \t-\r]*(?:[0-9]|@|://)[^ \t-\r]*"
+# Words that are a field: anything with a digit or an at sign, and web addresses.
+FIELD = r"(?<![^ \t-\r])(?:[^ \t-\r0-9@]*+[0-9@]|[a-zA-Z]++://)[^ \t-\r]*+"
 
 
-def _template(line):
-    """A line with its fields marked, as words joined by single spaces."""
-    return F.trim(F.regexp_replace(F.regexp_replace(line, FIELD, "<*>"), f"{SPACE}+", " "))
+def line_keys(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Every line that is not blank: ``text_hash``, ``at`` (its place), ``key`` (hash of the line with marked fields).
 
+    Lines of at most ``FIELD_WORDS`` words also have their ``words``. Identical texts give the same rows.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    lines = docs.select(F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    marked = lines.filter(F.trim("line") != "").withColumn("line", F.regexp_replace("line", FIELD, "<*>"))
+    words = F.split("line", " ")
+    return marked.select("text_hash", "at", F.xxhash64("line").alias("key"), F.when(F.size(words) <= FIELD_WORDS, words).alias("words"))
 
-def line_templates(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The templates of all lines: ``key`` (hash of a line with marked fields), ``shape`` (hash of its template), ``documents``.
 
-    ``documents`` counts the documents that hold the template, once for each of its wordings.
-    """
-    lines = F.array_distinct(F.transform(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), _template))
-    held = docs.select(F.explode(lines).alias("line")).filter("line <> ''")
-    n_words = F.size(F.split("line", " "))
-    short = (held.filter(n_words <= FIELD_WORDS).groupBy("line").agg(F.count("*").alias("documents"))
-             .withColumn("words", F.split("line", " "))
+def template_shapes(lines: DataFrame) -> DataFrame:
+    """The template of each ``key`` of ``lines``: ``key``, ``shape`` and ``documents``, the different texts that hold the key."""
+    counts = lines.select("key", "text_hash").distinct().groupBy("key").agg(F.count("*").alias("documents"))
+    short = (lines.filter("words is not null").groupBy("key").agg(F.any_value("words").alias("words")).join(counts, "key")
              .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH))))
-    short = saved(short.select("leaf", "words", "documents", F.xxhash64("line").alias("key")), "lines")
+    short = saved(short, "short-lines")
     common = short.groupBy("leaf").agg(F.max(F.struct("documents", "key", "words")).alias("top"))
     agree = F.size(F.filter(F.zip_with("words", "top.words", lambda a, b: a == b), lambda same: same))
-    shaped = short.join(common, "leaf").select(
-        "key", "documents", F.when(agree >= SIMILAR * F.size("words"), F.col("top.key")).otherwise(F.col("key")).alias("shape"))
-    long = held.filter(n_words > FIELD_WORDS).groupBy(F.xxhash64("line").alias("key")).agg(F.count("*").alias("documents"))
-    return shaped.unionByName(long.withColumn("shape", F.col("key")))
+    alike = short.join(common, "leaf").filter(agree >= SIMILAR * F.size("words")).select("key", F.col("top.key").alias("top_key"))
+    return counts.join(alike, "key", "left").select("key", F.coalesce("top_key", "key").alias("shape"), "documents")
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Remove every line whose template at least ``MIN_DOCUMENTS`` documents hold.
+    """Remove every line whose template at least ``MIN_DOCUMENTS`` different texts hold.
 
     One row per document: ``doc_id``, ``text`` (the lines left), ``n_lines`` and
-    ``n_dropped``. Blank lines stay. Null texts count as empty and repeated rows as
-    documents of their own, so run exact de-duplication first to keep one copy of
-    documents that are repeated as a whole.
+    ``n_dropped``. Blank lines stay. Null texts count as empty. Repeated rows and documents
+    with identical texts count once and lose the same lines. A text that holds two
+    wordings of a template counts for both.
     """
-    found = line_templates(docs, text_col)
-    shapes = found.groupBy("shape").agg(F.sum("documents").alias("total")).filter(F.col("total") >= MIN_DOCUMENTS)
-    recurring = saved(found.join(shapes, "shape").select("key"), "recurring-lines")
+    lines = saved(line_keys(docs, text_col), "lines")
+    shapes = saved(template_shapes(lines), "line-shapes")
+    often = shapes.groupBy("shape").agg(F.sum("documents").alias("total")).filter(F.col("total") >= MIN_DOCUMENTS)
+    recurring = shapes.join(often, "shape").select("key")
+    dropped = lines.join(recurring, "key").groupBy("text_hash").agg(F.collect_set("at").alias("dropped"))
 
-    split = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"), split.alias("lines"))
-    keys = F.transform("lines", lambda line: F.xxhash64(_template(line)))
-    hits = (rows.select("text_hash", F.explode(F.array_distinct(keys)).alias("key")).distinct().join(recurring, "key")
-            .groupBy("text_hash").agg(F.collect_set("key").alias("dropped")))
-    kept = F.filter(F.arrays_zip("lines", keys.alias("keys")), lambda pair: ~F.array_contains("dropped", pair["keys"]))
-    joined = rows.join(hits, "text_hash", "left").withColumn("dropped", F.coalesce("dropped", F.array().cast("array<bigint>")))
-    left = joined.select("doc_id", F.size("lines").alias("n_lines"), kept.getField("lines").alias("left"))
-    return left.select("doc_id", F.array_join("left", "\n").alias("text"), "n_lines", (F.col("n_lines") - F.size("left")).alias("n_dropped"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.split(text, "\n").alias("lines"))
+    gone = F.coalesce("dropped", F.array().cast("array<int>"))
+    left = F.filter("lines", lambda line, at: ~F.array_contains(gone, at))
+    return rows.join(dropped, "text_hash", "left").select(
+        "doc_id", F.array_join(left, "\n").alias("text"), F.size("lines").alias("n_lines"), F.size(gone).alias("n_dropped"))
