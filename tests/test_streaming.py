@@ -23,13 +23,13 @@ def test_stream_trips_equal_closed_batch_trips(spark, data_root):
     newest = batch.agg(F.max("tripEndTs")).first()[0]
     closed = batch.filter(F.col("tripEndTs") <= F.lit(newest) - F.expr("INTERVAL 40 MINUTES")).select(*TRIP_COLUMNS)
 
-    events = stream_jobs.message_events(warehouse.message_stream(spark, data_dir))
+    events = stream_jobs.message_events(warehouse.message_stream(spark, data_dir), keep=("partition", "offset", "timestamp"))
     query = stream_jobs.closed_trips(events, "30 minutes", "10 minutes")
     run_available(query, f"{out}/sink", f"{out}/checkpoint")
     first = spark_rows(spark.read.parquet(f"{out}/sink"))
     assert first == spark_rows(closed)
     # A second run over the same checkpoint finds nothing new and writes nothing twice.
-    events = stream_jobs.message_events(warehouse.message_stream(spark, data_dir))
+    events = stream_jobs.message_events(warehouse.message_stream(spark, data_dir), keep=("partition", "offset", "timestamp"))
     run_available(stream_jobs.closed_trips(events, "30 minutes", "10 minutes"), f"{out}/sink", f"{out}/checkpoint")
     assert spark_rows(spark.read.parquet(f"{out}/sink")) == first
 
@@ -76,7 +76,7 @@ def test_stream_delivery_logs_every_closed_trip_once(spark, data_root):
 
     data_dir = f"{data_root}/sf0.001"
     out = f"{workspace_dir(spark)}/test-deliver/{uuid.uuid4().hex}"
-    events = stream_jobs.message_events(warehouse.message_stream(spark, data_dir))
+    events = stream_jobs.message_events(warehouse.message_stream(spark, data_dir), keep=("partition", "offset", "timestamp"))
     trips = stream_jobs.closed_trips(events, "30 minutes", "10 minutes")
     run_batches(trips, delivery_handler(FolderSender(f"{out}/service"), f"{out}/log"), f"{out}/checkpoint")
     log = spark.read.parquet(f"{out}/log")
@@ -89,7 +89,7 @@ def test_alert_stream_restart_neither_repeats_nor_loses(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     out = f"{workspace_dir(spark)}/test-alerts/{uuid.uuid4().hex}"
     for _ in range(2):
-        events = stream_jobs.message_events(warehouse.message_stream(spark, data_dir))
+        events = stream_jobs.message_events(warehouse.message_stream(spark, data_dir), keep=("partition", "offset", "timestamp"))
         run_available(stream_jobs.hard_brake_alerts(events), f"{out}/sink", f"{out}/checkpoint")
         rows = spark_rows(spark.read.parquet(f"{out}/sink"))
     assert rows == spark_rows(warehouse.streamed_hard_brake_alerts(spark, data_dir))

@@ -1,9 +1,9 @@
 """Where buses really stop: stop-site clusters and each bus's usual stop sequence.
 
 Sites are found on a fine grid. Every stop falls in a cell; each cell then
-joins the busiest cell among itself and its eight neighbours (one hill-climbing
-step of a grid density clustering), so a stop that straddles a cell border
-still lands in one site. All of it is aggregation and an equi-join on cell
+joins the busiest cell among itself and its eight neighbours, and so on up to a
+cell that is the busiest around it (hill climbing of a grid density clustering), so
+a stop that straddles a cell border still lands in one site. All of it is aggregation and an equi-join on cell
 keys; no pairwise comparison of stops is made.
 """
 
@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tripforge.functions import utc_day
 from tripforge.operators.tracks import imputed_track
 from tripforge.schema import SLICE_S, TRIP_GAP_S
+from tripforge.session import materialize
 
 # Grid cell size in degrees; 0.0005 degrees of latitude is about 55 metres.
 SITE_CELL_DEG = 0.0005
+# A position of exactly 0, 0 means that the device had no GPS fix.
+HAS_FIX = "lat <> 0 or lon <> 0"
 
 
 def _cells(stops: DataFrame, cell_deg: float) -> DataFrame:
@@ -35,12 +38,20 @@ def site_map(stops: DataFrame, cell_deg: float = SITE_CELL_DEG) -> DataFrame:
     best = (probes.join(neighbours, ["ny", "nx"], "inner")
             .groupBy("_cy", "_cx")
             .agg(F.max_by(F.struct("ny", "nx"), F.struct("nn", F.col("ny"), F.col("nx"))).alias("_best")))
-    return best.select("_cy", "_cx", F.col("_best.ny").alias("site_y"), F.col("_best.nx").alias("site_x"))
+    sites = best.select("_cy", "_cx", F.col("_best.ny").alias("site_y"), F.col("_best.nx").alias("site_x"))
+    while True:     # each pass doubles the steps climbed; every step leads to a busier cell, so it ends
+        sites = materialize(sites)
+        tops = sites.select(F.col("_cy").alias("site_y"), F.col("_cx").alias("site_x"),
+                            F.col("site_y").alias("top_y"), F.col("site_x").alias("top_x"))
+        climbed = sites.join(tops, ["site_y", "site_x"])
+        if climbed.filter("top_y <> site_y or top_x <> site_x").isEmpty():
+            return sites
+        sites = climbed.select("_cy", "_cx", F.col("top_y").alias("site_y"), F.col("top_x").alias("site_x"))
 
 
 def stop_positions(valid: DataFrame, slice_s: int = SLICE_S) -> DataFrame:
-    """Every event whose speed after filling is exactly zero, with its bus and time."""
-    return (imputed_track(valid, slice_s=slice_s).filter(F.col("speed") == 0)
+    """Every event with a GPS fix whose speed after filling is exactly zero, with its bus and time."""
+    return (imputed_track(valid, slice_s=slice_s).filter(F.col("speed") == 0).filter(HAS_FIX)
             .select("busId", "dongleId", "seq", "eventTime", "event_ts", "lat", "lon"))
 
 
@@ -74,7 +85,7 @@ def route_stop_learning(valid: DataFrame, gap_s: int = TRIP_GAP_S, cell_deg: flo
     it skipped and the sites it added.
     """
     track = imputed_track(valid, gap_s=gap_s, slice_s=slice_s)
-    stops = track.filter(F.col("speed") == 0).select("busId", "trip_no", "seq", "lat", "lon")
+    stops = track.filter(F.col("speed") == 0).filter(HAS_FIX).select("busId", "trip_no", "seq", "lat", "lon")
     sited = assign_sites(stops, cell_deg)
     per_stop = Window.partitionBy("busId", "trip_no").orderBy("seq")
     # Keep a stop only when it enters a new site; repeats at one site collapse.
@@ -85,7 +96,7 @@ def route_stop_learning(valid: DataFrame, gap_s: int = TRIP_GAP_S, cell_deg: flo
         .alias("route"))
     trips = track.groupBy("busId", "trip_no").agg(
         F.min_by("eventTime", "seq").alias("tripStartTime"),
-        F.hour(F.min("event_ts")).alias("_hour"),
+        F.pmod(F.floor(F.min("event_ts").cast("long") / 3600), F.lit(24)).alias("_hour"),     # UTC in any session
         F.count_if(F.col("speed") == 0).alias("n_stop_events"))
     trips = (trips.join(routes, ["busId", "trip_no"], "left")
              .withColumn("route", F.coalesce("route", F.array().cast("array<string>")))

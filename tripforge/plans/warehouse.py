@@ -335,7 +335,7 @@ def streamed_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streamed_hard_brake_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = stream_jobs.message_events(message_stream(spark, data_dir))
+    events = stream_jobs.message_events(message_stream(spark, data_dir), keep=("partition", "offset", "timestamp"))
     return _stream_to_table(spark, stream_jobs.hard_brake_alerts(events), "stream-alerts")
 
 

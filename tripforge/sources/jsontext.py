@@ -18,14 +18,19 @@ def clean_text(text: Column) -> Column:
     return F.regexp_replace(text, "^[\\s\ufeff]+|\\s+$", "")
 
 
+def _is_one_value(text: Column) -> Column:
+    """True when nothing follows the first JSON value: alone in brackets it is an array of one."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one syntactically valid JSON object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return F.json_object_keys(text).isNotNull() & _is_one_value(text)
 
 
 def is_json_array(text: Column) -> Column:
     """True when the text is one syntactically valid JSON array."""
-    return F.coalesce(F.json_array_length(text).isNotNull(), F.lit(False))
+    return F.json_array_length(text).isNotNull() & _is_one_value(text)
 
 
 def message_struct(text: Column) -> Column:
@@ -34,8 +39,9 @@ def message_struct(text: Column) -> Column:
 
 
 def message_array(text: Column) -> Column:
-    """The typed objects of a JSON array of messages."""
-    return F.from_json(text, ARRAY_OF_MESSAGES, JSON_OPTIONS)
+    """The typed objects of a JSON array of messages; elements that are not objects are passed over."""
+    elements = F.filter(F.from_json(text, "array<string>", JSON_OPTIONS), lambda part: part.startswith("{"))
+    return F.coalesce(F.from_json(text, ARRAY_OF_MESSAGES, JSON_OPTIONS), F.transform(elements, message_struct))
 
 
 def null_message() -> Column:
