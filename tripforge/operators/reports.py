@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from tripforge.functions import utc_day
+from tripforge.functions import is_blank, utc_day
 from tripforge.operators.prepare import is_valid_event, normalize_events, with_event_time
 from tripforge.operators.summary import trip_summary
 from tripforge.operators.tracks import imputed_track, number_trips
@@ -51,6 +51,30 @@ def driver_safety_report(valid: DataFrame, speed_limit_kph: float = SPEED_LIMIT_
     )
 
 
+def driver_trip_scores(valid: DataFrame, gap_s: int, speed_limit_kph: float = SPEED_LIMIT_KPH,
+                       slice_s: int = SLICE_S) -> DataFrame:
+    """Per trip and driver: hard brakes and the share driven over the limit, by distance.
+
+    An event and the leg that starts at it count for the event's driver; events without
+    a driver count for nobody. A leg with an end at 0, 0 (no GPS fix) has no length. Both
+    ratios are null for a driver without distance. ``tripStartTime`` is that of the whole trip.
+    """
+    fix = ((F.col("lat") != 0) | (F.col("lon") != 0)) & ((F.col("next.lat") != 0) | (F.col("next.lon") != 0))
+    km = F.when(fix, F.coalesce("leg_m", F.lit(0.0)) / 1000).otherwise(0.0)
+    drivers = imputed_track(valid, gap_s=gap_s, slice_s=slice_s).groupBy("busId", "trip_no", "driverId").agg(
+        F.min(F.struct("seq", "eventTime")).alias("_first"),
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_if(F.col("gForce") < F.lit(HARD_BRAKE_G)).alias("hard_brakes"),
+        F.sum(km).alias("distance_km"),
+        F.sum(F.when(F.col("speed") > F.lit(speed_limit_kph), km).otherwise(0.0)).alias("_over_km"))
+    trip_start = F.min("_first").over(Window.partitionBy("busId", "trip_no"))
+    driven = F.when(F.col("distance_km") > 0, F.col("distance_km"))
+    return (drivers.withColumn("tripStartTime", trip_start["eventTime"]).filter(~is_blank(F.col("driverId")))
+            .select("busId", "tripStartTime", "driverId", "n_events", "hard_brakes", "distance_km",
+                    (F.col("hard_brakes") / driven * 100).alias("brakes_per_100_km"),
+                    (F.col("_over_km") / driven).alias("over_limit_share")))
+
+
 def fleet_daily_totals(raw: DataFrame) -> DataFrame:
     """Fleet-wide totals per UTC day of valid events, with that day's invalid rows.
 

@@ -213,6 +213,10 @@ def driver_safety_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.driver_safety_report(valid_telemetry(spark, data_dir))
 
 
+def driver_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.driver_trip_scores(valid_telemetry(spark, data_dir), TRIP_GAP_S)
+
+
 def fleet_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fleet_daily_totals(telemetry(spark, data_dir))
 
