@@ -122,6 +122,14 @@ def test_token_files_round_trip(spark, docs, none, rows, bits):
     assert token_planes.read_tokens(spark, empty).count() == 0
 
 
+def test_words_encode_like_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, rng = token_planes.WordEncoder(path, 1), random.Random(3)
+    texts = ["".join(rng.choices("abIT\u00e9\u03a3\u0308\u2026 \n'.,s%7-_\")", k=rng.randint(0, 60))) for _ in range(3000)]
+    whole = [np.array([*encoder.tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes() for t in texts]
+    assert encoder.encode(texts) == whole
+
+
 def test_mix_reaches_targets_without_over_repeating(docs, none, rows):
     got = mixing.mixed_words(docs).collect()
     assert Counter((r.doc_id, r["size"]) for r in got) == Counter((r[0], len((r[1] or "").encode().split())) for r in rows)
