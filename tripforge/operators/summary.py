@@ -1,8 +1,7 @@
 """Trip summaries: one record per bus (or per trip) after speed filling.
 
-Aggregation runs in two levels. The first groups by (key, time slice) on the
-partitioning the track order already produced, so it needs no new shuffle and
-sorts each slice's readings in parallel. The second groups by key and only
+Aggregation runs in two levels. The first groups by (key, time slice), which
+shuffles each slice's partial lists once and sorts its readings in parallel. The second groups by key and only
 concatenates the slices' already-sorted lists in slice order. Counts, extremes
 and first/last values are combined the same way, map-side.
 """

@@ -57,8 +57,9 @@ def sequence_track(events: DataFrame, keys: Sequence[str] = ("busId",),
 
     Plan: one hash exchange on (key, slice) feeds a single window pass, which
     is checkpointed (``materialized``) so input is read and parsed once. The per-slice table is
-    aggregated from the checkpoint without a shuffle, ordered per key, and
-    joined back on (key, slice), which keeps the big side's partitioning.
+    aggregated from the checkpoint, ordered per key, and joined back on
+    (key, slice). Where that table is too large to broadcast, the join shuffles
+    the events once more.
     """
     keys = list(keys)
     order_cols = _order_columns(events)
