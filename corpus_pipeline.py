@@ -11,19 +11,29 @@ from tripforge.llm import decontaminate, mixing, simhash, token_planes, toxicity
 from tripforge.llm.queries import TOKENIZER, table
 from tripforge.llm.shared import new_folder, saved
 
+TEXT_ROWS = 1000        # texts that a Python worker holds at once; Spark's default of 10,000 rows suits short ones
+
+
+def hold_few_texts(spark):
+    """Bound the memory of the session's Python workers, which stay alive between stages."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+
 
 def drop_toxic(spark, docs, sf_dir):
     """Leave out documents that score as toxic."""
+    hold_few_texts(spark)
     return toxicity.drop_toxic(docs, table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark, docs, sf_dir):
     """Keep one document of each near-duplicate group."""
+    hold_few_texts(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark, docs, sf_dir):
     """Leave out documents that hold a benchmark item."""
+    hold_few_texts(spark)
     return decontaminate.drop_leaks(docs, table(spark, sf_dir, "benchmark"))
 
 
@@ -34,6 +44,7 @@ def mix_sources(spark, docs, sf_dir):
 
 def write_token_files(spark, docs, sf_dir):
     """Write the corpus as token files; the result is each document's place and checksum."""
+    hold_few_texts(spark)
     path = new_folder(spark, "tokens")
     token_planes.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     return token_planes.token_summary(spark, path)
