@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 
 BLOCK_IDS = 65_536
 SEGMENT_IDS = 1_000_000
-KNOWN_WORDS = 500_000       # encoded words that a task remembers
+KNOWN_WORDS = 400_000       # encoded words that a task remembers
 
 SEGMENT = ("shard int, segment int, start long, doc_ids array<long>, lengths array<long>, "
            "plane_bits int, planes array<binary>")
@@ -66,9 +66,10 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian uint32 ids of each text, followed by the end id. None counts as empty."""
         words = [(text or "").encode().split() for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [word for word in set().union(*words) if word not in self.known]
+        seen = set().union(*words)
+        if len(self.known) > KNOWN_WORDS:       # start again with those in use, so common words stay
+            self.known = {word: self.known[word] for word in seen if word in self.known}
+        new = [word for word in seen if word not in self.known]
         for word, coded in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
             self.known[word] = array("I", coded.ids).tobytes()
         return [b"".join(map(self.known.__getitem__, text)) + self.end for text in words]
