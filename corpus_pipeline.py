@@ -12,6 +12,7 @@ from tripforge.llm.queries import TOKENIZER, table
 from tripforge.llm.shared import new_folder, saved
 
 TEXT_ROWS = 1000        # texts that a Python worker holds at once; Spark's default of 10,000 rows suits short ones
+KNOWN_WORDS = 50_000    # encoded words that a Python worker remembers; it shares its memory with the other stages
 
 
 def hold_few_texts(spark):
@@ -46,7 +47,7 @@ def write_token_files(spark, docs, sf_dir):
     """Write the corpus as token files; the result is each document's place and checksum."""
     hold_few_texts(spark)
     path = new_folder(spark, "tokens")
-    token_planes.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    token_planes.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), known_words=KNOWN_WORDS)
     return token_planes.token_summary(spark, path)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 
 BLOCK_IDS = 65_536
 SEGMENT_IDS = 1_000_000
-KNOWN_WORDS = 400_000       # encoded words that a task remembers
+KNOWN_WORDS = 400_000       # encoded words that a Python worker remembers, at about 200 bytes each
 
 SEGMENT = ("shard int, segment int, start long, doc_ids array<long>, lengths array<long>, "
            "plane_bits int, planes array<binary>")
@@ -57,17 +57,18 @@ class WordEncoder:
     beyond it, the result equals encoding the whole text, at a fraction of the work.
     """
 
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str, end_id: int, known_words: int = KNOWN_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end, self.known = Tokenizer.from_file(path), np.uint32(end_id).tobytes(), {}
+        self.known_words = known_words
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian uint32 ids of each text, followed by the end id. None counts as empty."""
         words = [(text or "").encode().split() for text in texts]
         seen = set().union(*words)
-        if len(self.known) > KNOWN_WORDS:       # start again with those in use, so common words stay
+        if len(self.known) > self.known_words:       # start again with those in use, so common words stay
             self.known = {word: self.known[word] for word in seen if word in self.known}
         new = [word for word in seen if word not in self.known]
         for word, coded in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
@@ -76,20 +77,21 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str, end_id: int) -> WordEncoder:
+def _encoder(path: str, end_id: int, known_words: int) -> WordEncoder:
     """One encoder per Python worker: the words that it knows serve all tasks that the worker runs."""
-    return WordEncoder(path, end_id)
+    return WordEncoder(path, end_id, known_words)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id_col: str = "doc_id",
-                 text_col: str = "text", plane_bits: int = 8) -> str:
+                 text_col: str = "text", plane_bits: int = 8, known_words: int = KNOWN_WORDS) -> str:
     """Encode ``docs`` with the tokenizer file ``tokenizer`` and write them below ``path``.
 
     Every document gets ``end_id`` after its last id, so null and empty texts have one id.
     Documents stand in ascending order of ``id_col``, null first; repeated ids stand together.
+    Fewer ``known_words`` save memory in the Python workers and cost time.
     """
     def pack(batches):
-        encoder, shard = _encoder(tokenizer, end_id), TaskContext.get().partitionId()
+        encoder, shard = _encoder(tokenizer, end_id, known_words), TaskContext.get().partitionId()
         ids, coded, size, segment, start = [], [], 0, 0, 0
 
         def full():
