@@ -71,8 +71,11 @@ class WordEncoder:
         if len(self.known) > self.known_words:       # start again with those in use, so common words stay
             self.known = {word: self.known[word] for word in seen if word in self.known}
         new = [word for word in seen if word not in self.known]
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self.known[word] = array("I", coded.ids).tobytes()
+        portion = max(1, self.known_words // 10)        # the tokenizer holds about 1 kB for each word of a portion
+        for k in range(0, len(new), portion):
+            part = new[k:k + portion]
+            coded = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
+            self.known.update(zip(part, (array("I", word.ids).tobytes() for word in coded), strict=True))
         return [b"".join(map(self.known.__getitem__, text)) + self.end for text in words]
 
 
