@@ -161,6 +161,23 @@ def test_leaks_with_edits_are_found_and_clean_texts_are_not(spark, docs, none):
     assert decontaminate.leaks(none, benchmark).count() == 0 and decontaminate.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_copy_that_scores_enough_has_a_seed():
+    rng = random.Random(12)
+    items = [(k, words(rng, n)) for k, n in enumerate([8, 15, 16, 17, 20, 31])]
+    found = decontaminate.Items(items)
+    # Each pair that an edit leaves whole counts as common, so that the rarest seeds are those of the edited places.
+    for every in (3, 4, 5):
+        for item_id, text in items:
+            item = text.split()
+            changed = [w if k % every != every - 1 else "other" for k, w in enumerate(item)]
+            added = [part for k, w in enumerate(item) for part in ([w, "added"] if k % every == every - 1 else [w])]
+            for copy in (changed, added):
+                found.choose_seeds(Counter({int(gram): 9 for gram in found.shared_ngrams(" ".join(copy))}))
+                page = " ".join([words(rng, 25), *copy, words(rng, 25)])
+                score = decontaminate.align(found.words[item_id], found.read(page))[0]
+                assert [m["item_id"] for m in found.matches(page)] == [item_id] * (score >= len(item) / 2)
+
+
 def test_toxicity_holds_on_unseen_documents(spark, none):
     rng = random.Random(6)
     # The marker words stand for insults; texts and labels are made up for the test.

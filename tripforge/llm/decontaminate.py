@@ -1,11 +1,14 @@
 """Find benchmark items that leaked into training documents.
 
-Seeds are rare word n-grams of the items: in every stretch of ``SPREAD`` n-grams the one
-that the fewest documents hold. A document that shares a seed with an item is compared
-with it by Smith-Waterman alignment around the seed, so copies with changed, missing or
-added words are found and scored.
+A copy that scores s shares at least s - 1 pairs of neighbouring words with its item: the
+words kept stand in at most one run more than there are edits. So an item's seeds are all
+its word pairs but the s - 2 that most documents hold, and every copy that scores enough
+holds a seed. Around a seed, a document that shares enough pairs with the item is compared
+with it by Smith-Waterman alignment, so copies with changed, missing or added words are
+found and scored.
 """
 
+import math
 from itertools import repeat
 
 import numpy as np
@@ -15,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tripforge.llm.shared import plain_words
 
-NGRAM = 3
-SPREAD = 4
+NGRAM = 2
+MIN_WORDS = 3           # words that the alignment must keep, less its edits, however short the item
 MIN_SCORE = 0.5         # share of an item's words that the alignment must keep, less its edits
 BLOCK_BYTES = 32 << 20  # text of the items that are compared at once
 
@@ -47,8 +50,9 @@ class Items:
         self.ids, texts = [i for i, _ in items], [plain_words(t) for _, t in items]
         self.vocabulary = {word: k for k, word in enumerate(sorted({w for t in texts for w in t}), 1)}
         self.words = [np.array([self.vocabulary[w] for w in t], "i8") for t in texts]
-        grams = [self.ngrams(words) for words in self.words]
-        self.grams = np.unique(np.concatenate([*grams, np.empty(0, "i8")]))
+        self.least = [max(MIN_WORDS, math.ceil(MIN_SCORE * len(words))) for words in self.words]
+        self.item_grams = [np.unique(self.ngrams(words)) for words in self.words]
+        self.grams = np.unique(np.concatenate([*self.item_grams, np.empty(0, "i8")]))
         self.seeds = self.grams
 
     def ngrams(self, words: np.ndarray) -> np.ndarray:
@@ -73,12 +77,14 @@ class Items:
         return np.unique(grams[self.grams[at] == grams]) if len(self.grams) else grams[:0]
 
     def choose_seeds(self, counts: dict) -> None:
-        """Keep the rarest n-gram of each stretch of ``SPREAD``; ``counts`` has documents by n-gram number."""
+        """Choose all n-grams of an item but the commonest ones that every copy can do without; ``counts`` has documents by n-gram number."""
         seeds, places = [], []
         for item, words in enumerate(self.words):
             grams = self.ngrams(words)
-            rarity = [counts.get(int(gram), 0) for gram in grams]
-            chosen = {start + int(np.argmin(rarity[start:start + SPREAD])) for start in range(0, len(grams), SPREAD)}
+            if len(words) < MIN_WORDS:
+                continue
+            documents = np.array([counts.get(int(gram), 0) for gram in grams])
+            chosen = np.argsort(documents, kind="stable")[:len(grams) - (self.least[item] - 2)].tolist()
             seeds += [grams[k] for k in chosen]
             places += [(item, k) for k in chosen]
         order = np.argsort(seeds, kind="stable")
@@ -99,9 +105,12 @@ class Items:
                     continue
                 tried.add((item, region))
                 first = max(0, (region - 1) * length)
-                part = words[first:(region + 3) * length]
+                part, near, own = words[first:(region + 3) * length], grams[first:(region + 3) * length], self.item_grams[item]
+                shared = own[np.minimum(np.searchsorted(own, near), len(own) - 1)] == near
+                if np.count_nonzero(shared) < self.least[item] - 1:
+                    continue
                 score, stop = align(self.words[item], part)
-                if score >= MIN_SCORE * length and score > found.get(item, (0,))[0]:
+                if score >= self.least[item] and score > found.get(item, (0,))[0]:
                     back = align(self.words[item][::-1], part[:stop][::-1])[1]
                     found[item] = (score, first + stop - back, first + stop)
         return [{"item_id": self.ids[item], "score": score / len(self.words[item]), "first_word": a, "last_word": b}
@@ -125,8 +134,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text")
     """A column with the benchmark items that each text of ``docs`` holds, as an array of ``MATCHES``.
 
     ``first_word`` and ``last_word`` bound the copy in the document's words. The array is
-    empty for null, empty and clean texts. Items of fewer than ``NGRAM`` words have no
-    seeds and are never reported. Documents are counted in full to find rare n-grams.
+    empty for null, empty and clean texts. Items of fewer than ``MIN_WORDS`` words have
+    no seeds and are never reported. Documents are counted in full to find common n-grams.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = [F.array().cast(MATCHES)]
