@@ -211,6 +211,16 @@ def test_main_text_of_pages(spark):
     assert [r.n_chars for r in html_text.page_texts(pages).orderBy("page_id").collect()] == [32, 0, 0]
 
 
+def test_short_and_oddly_named_blocks_are_kept():
+    text = "long text " * 20
+    page = f"<p>Opening.</p><div class='ad'>buy</div><p>{text}</p><form>name</form><p>The end.</p>"
+    assert html_text.main_text(page) == f"Opening.\n{text.strip()}\nThe end."
+    assert html_text.main_text("<div class='sidebar-left'>x</div><p>Short article.</p>") == "Short article."
+    for wrapper in ("div class='no-sidebar'", "article class='comments-open'", "div class='widget'", "form"):
+        page = f"<{wrapper}><nav><a>menu</a></nav><p>{text}</p></{wrapper.split()[0]}><p class=ad>x</p>"
+        assert html_text.main_text(page) == text.strip()
+
+
 def test_arc_files_become_warc_records(spark):
     payload = b"\xff\x00<p>" + b"x" * 200
     block = b"HTTP/1.1 200 OK\r\nServer: s\r\n\r\n" + payload

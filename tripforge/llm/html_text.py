@@ -1,32 +1,30 @@
-"""Main text of web pages by the distribution of text over their line blocks.
+"""Main text of web pages: all of it but menus, adverts, forms, scripts and the like.
 
-Markup is stripped first: every block element becomes a line of its own, and menus,
-adverts, forms, scripts and the like leave only empty lines. The lengths of the lines
-are then summed over a sliding window. The text starts where the sum surges and stops
-where it dives back to nothing.
+Every block element becomes a line of its own. Lines of any length are kept. An element
+that looks like a menu or advert but holds most of the page's text is read as well.
 """
 
 import html
 import re
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WINDOW = 3          # lines whose lengths are summed
-SURGE = 80          # characters in a window at which text begins, on pages that don't mark their article
-
 # Elements that never hold text for readers of the article.
 UNREAD = {"nav", "aside", "form", "button", "select", "textarea", "noscript", "template", "iframe", "object",
           "svg", "canvas", "audio", "video", "dialog", "menu", "head", "title"}
+# Of these, the ones that can wrap a whole page.
+WRAPPERS = {"aside", "dialog", "form", "nav"}
 # Elements that belong to the page when they stand outside the article.
 FRAME = {"header", "footer"}
-# Words in class, id or role that mark what is not the article.
+# Names in class, id or role that mark what is not the article, also together with words for a place or a part.
 HINTS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
          "complementary", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
          "notice", "notices", "popup", "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsor",
          "sponsored", "subscribe", "toolbar", "widget"}
+PARTS = {"area", "bar", "block", "bottom", "box", "container", "item", "items", "left", "links", "list", "main", "posts", "right",
+         "section", "site", "top", "wrapper"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
           "u", "var", "wbr"}
@@ -43,31 +41,40 @@ def _unread(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in {"body", "html", "main"} or not attributes:
         return False
-    words = {w for groups in _NAMED.findall(attributes) for w in re.split(r"[^a-z]+", "".join(groups).lower())}
-    return bool(words & HINTS) or (not in_article and "header" in words)
+    hints = HINTS if in_article else HINTS | {"header"}
+    names = [set(re.findall("[a-z]+", name)) for groups in _NAMED.findall(attributes) for name in "".join(groups).lower().split()]
+    return any(words & hints and words <= hints | PARTS for words in names)
 
 
-def line_blocks(page: str) -> tuple[list[str], list[bool]]:
+def line_blocks(page: str, read: frozenset = frozenset()) -> tuple[list[str], list[bool]]:
     """The page's lines, one per block element, and whether each stands in an <article> or <main>.
 
-    An element that is skipped leaves ``WINDOW`` empty lines. Character references are
+    Elements that begin at a place in ``read`` are never skipped. Character references are
     decoded and white space within a line becomes one space.
     """
     lines, inside, open_articles, skipped, depth, at, held = [], [], 0, None, 0, 0, []
+    total, unread, start, in_link = 0, {}, None, False      # characters outside links: of the page, of skipped elements
 
-    def end_line(gap=0):
+    def end_line():
         text = _SPACE.sub(" ", html.unescape("".join(held))).strip()
         held.clear()
-        lines.extend([text] * bool(text) + [""] * gap)
-        inside.extend([open_articles > 0] * (bool(text) + gap))
+        if text:
+            lines.append(text)
+            inside.append(open_articles > 0)
 
     for token in _TOKEN.finditer(page):
+        text = page[at:token.start()]
+        size = 0 if in_link else len(text.strip())
+        total += size
         if skipped is None:
-            held.append(page[at:token.start()])
+            held.append(text)
+        elif start is not None:
+            unread[start] += size
         at = token.end()
         closing, name, attributes = token[2], (token[3] or "").lower(), token[4]
         if not name:
             continue
+        in_link = not closing if name == "a" else in_link
         if skipped == name == "p" and not closing:
             skipped = None                  # a new paragraph ends the one before
         if skipped is not None:
@@ -78,38 +85,30 @@ def line_blocks(page: str) -> tuple[list[str], list[bool]]:
             continue
         if name not in INLINE:
             end_line()
-        if not closing and name not in VOID and _unread(name, attributes, open_articles > 0):
-            end_line(WINDOW)
+        if not closing and name not in VOID and token.start() not in read and _unread(name, attributes, open_articles > 0):
+            end_line()
             if not attributes.endswith("/"):
                 skipped, depth = name, 1
+                start = token.start() if name not in UNREAD or name in WRAPPERS else None
+                unread[start] = 0
         elif name in {"article", "main"}:
             open_articles = max(0, open_articles + (-1 if closing else 1))
     if skipped is None:
         held.append(page[at:])
     end_line()
-    return lines, inside
+    total += len(page[at:].strip())
+    most = {place for place, size in unread.items() if 2 * size > total}
+    return line_blocks(page, read | most) if most else (lines, inside)
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by newlines; empty if there is none.
 
-    The text runs from the first surge to the last dive. On pages that mark their article
-    only its lines count, and any length is a surge. Elsewhere a window must hold ``SURGE``
-    characters.
+    On pages that mark their article only its lines count, elsewhere all that are left.
     """
     lines, inside = line_blocks(page or "")
-    if not lines:
-        return ""
-    marked = any(mark and line for line, mark in zip(lines, inside, strict=True))
-    lengths = np.array([len(line) if mark or not marked else 0 for line, mark in zip(lines, inside, strict=True)])
-    sums = np.convolve(lengths, np.ones(WINDOW, int))[WINDOW - 1:]       # of a line and those after it
-    busy = np.r_[0, (sums > 0).astype(int), 0]
-    surges, dives = np.flatnonzero(np.diff(busy) == 1), np.flatnonzero(np.diff(busy) == -1)
-    full = [k for k, (surge, dive) in enumerate(zip(surges, dives, strict=True))
-            if sums[surge:dive].max() >= (1 if marked else SURGE)]
-    if not full:
-        return ""
-    return "\n".join(lines[k] for k in range(surges[full[0]], dives[full[-1]]) if lengths[k])
+    marked = any(inside)
+    return "\n".join(line for line, mark in zip(lines, inside, strict=True) if mark or not marked)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
