@@ -13,11 +13,11 @@ def is_blank(c: Column) -> Column:
 def is_finite(c: Column) -> Column:
     """True for a number that is neither null, NaN nor infinite.
 
-    Spark orders NaN above every number, so both comparisons are false for it.
+    Spark orders NaN above every number, so the comparison is false for it.
     """
-    return F.coalesce((c < F.lit(_INF)) & (c > F.lit(-_INF)), F.lit(False))
+    return F.coalesce(F.abs(c) < F.lit(_INF), F.lit(False))
 
 
 def finite_or_null(c: Column) -> Column:
     """The value when it is finite, else null."""
-    return F.when(is_finite(c), c)
+    return F.when(F.abs(c) < F.lit(_INF), c)

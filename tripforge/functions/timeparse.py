@@ -31,22 +31,25 @@ _CANONICAL_STEPS = (
     (r"(\.\d{6})$", "$1Z"),                                               # no offset: UTC
     (r"([+-]\d{2})(\d{2})$", "$1:$2"),                                    # +hhmm to +hh:mm
 )
+# The form that most devices send. Spark's own cast reads it, far faster than the rewrites.
+_COMMON_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})\z"
 _CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def iso_instant(text: Column) -> Column:
     """Parse ISO 8601 text into a ``timestamp``; null when it does not match.
 
-    The text is checked once against the full pattern, rewritten by a short
-    chain of anchored replacements into one canonical form with an explicit
-    offset, and parsed with a strict formatter, which rejects impossible
+    Text in the common form is cast as it is. Other text is checked once against the
+    full pattern, rewritten by a short chain of anchored replacements into one canonical
+    form with an explicit offset, and parsed with a strict formatter. Both reject impossible
     dates and times. The expression stays small and linear, so it stays
     cheap even where Spark copies it into a pushed-down filter.
     """
     canon = text
     for pattern, replacement in _CANONICAL_STEPS:
         canon = F.regexp_replace(canon, pattern, replacement)
-    return F.when(text.rlike(ISO_8601_PATTERN), F.try_to_timestamp(canon, F.lit(_CANONICAL_FORMAT)))
+    return (F.when(text.rlike(_COMMON_PATTERN), text.try_cast("timestamp"))
+            .when(text.rlike(ISO_8601_PATTERN), F.try_to_timestamp(canon, F.lit(_CANONICAL_FORMAT))))
 
 
 def utc_day(ts: Column) -> Column:

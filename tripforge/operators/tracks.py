@@ -2,28 +2,32 @@
 
 A bus's track is ordered by instant, then ``eventId`` (nulls first), then the
 remaining fields so that ties resolve the same way on every run and every task
-retry. Ordering never gathers a whole bus in one task: events are windowed per
-(bus, time slice) and a small table of per-slice counts and first events links
-each slice to the next. Its size grows with the number of busy bus-hours, not
-with the number of events, so a placeholder bus id holding a third of all rows
-is spread over as many tasks as it has slices.
+retry. Ordering never gathers a whole bus in one task. Events are shuffled once and
+windowed per (bus, time slice); a small table with each slice's size, first event and
+last instant links a slice to the next. A bus that sends more than ``MAX_SLICE_ROWS`` events in
+a slice gets narrower slices, so a placeholder bus id that holds a third of all rows is
+spread over as many tasks as it needs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tripforge.functions import elapsed_seconds, haversine_m, leg_speed_kph
-from tripforge.schema import SLICE_S
-from tripforge.session import materialize
+from tripforge.schema import MAX_SLICE_ROWS, SLICE_S
 
 # Sort key of a track after the bus key: instant, event id, then every other field.
 ORDER_COLUMNS = ("event_ts", "eventId", "eventTime", "dongleId", "driverId", "driverPhoneId",
                  "eventType", "lat", "lon", "speed", "heading", "fuel", "mileage", "battery",
                  "gForce", "speedChange")
 
+# A stored event takes at least this many bytes, also compressed.
+MIN_ROW_BYTES = 8
+# A busy slice is halved at most this often.
+HALVINGS = 12
+
 # Fields of the next event that legs need.
 NEXT_FIELDS = ("eventId", "event_ts", "lat", "lon")
 
@@ -42,9 +46,50 @@ def slice_of(ts: Column, slice_s: int = SLICE_S) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(slice_s * 1_000_000)).cast("long")
 
 
+def may_hold_more(events: DataFrame, rows: int) -> bool:
+    """False if Spark's estimate of the data's size proves that there are at most ``rows`` events."""
+    return events._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > rows * MIN_ROW_BYTES
+
+
+def narrow_slices(sliced: DataFrame, slice_s: int, max_rows: int) -> DataFrame:
+    """Narrower slices for keys with more than ``max_rows`` events in one: ``_key`` and ``_width`` in microseconds.
+
+    ``sliced`` has ``_key``, ``_slice`` and ``event_ts``. Each such key gets the widest of the
+    slices halved up to ``HALVINGS`` times that holds at most ``max_rows`` events everywhere.
+    """
+    busy = (sliced.groupBy("_key", "_slice").count().filter(F.col("count") > max_rows).select("_key").distinct())
+    finest = F.lit(slice_s * 1_000_000 / 2 ** HALVINGS)
+    counts = (sliced.join(F.broadcast(busy), "_key").groupBy("_key", F.floor(F.unix_micros("event_ts") / finest).alias("_part")).count())
+    halved = F.explode(F.sequence(F.lit(0), F.lit(HALVINGS)))       # 0 is the finest
+    fullest = (counts.withColumn("_level", halved)
+               .groupBy("_key", "_level", F.floor(F.col("_part") / F.pow(F.lit(2), "_level")).alias("_part")).agg(F.sum("count").alias("_n"))
+               .groupBy("_key", "_level").agg(F.max("_n").alias("_n")))
+    level = F.coalesce(F.max(F.when(F.col("_n") <= max_rows, F.col("_level"))), F.lit(0))
+    return fullest.groupBy("_key").agg((finest * F.pow(F.lit(2), level)).alias("_width"))
+
+
+def with_slices(events: DataFrame, keys: Sequence[str], slice_s: int, max_rows: int) -> DataFrame:
+    """Add ``_key`` and ``_slice``, so that no slice of a key holds more than about ``max_rows`` events.
+
+    Where the data may be large enough for that, events are counted first. Only keys with
+    too busy slices leave this count; there are fewer than one for every ``max_rows`` events.
+    """
+    sliced = (events.withColumn("_key", F.struct(*[F.col(k) for k in keys]))
+              .withColumn("_slice", slice_of(F.col("event_ts"), slice_s)))
+    if not may_hold_more(events, max_rows):
+        return sliced
+    widths = narrow_slices(sliced, slice_s, max_rows).collect()
+    if not widths:
+        return sliced
+    kind = T.StructType([sliced.schema["_key"], T.StructField("_width", T.DoubleType())])
+    narrow = F.broadcast(events.sparkSession.createDataFrame(widths, kind))
+    return (sliced.join(narrow, "_key", "left")
+            .withColumn("_slice", F.coalesce(F.floor(F.unix_micros("event_ts") / F.col("_width")), "_slice")).drop("_width"))
+
+
 def sequence_track(events: DataFrame, keys: Sequence[str] = ("busId",),
                    next_fields: Sequence[str] = NEXT_FIELDS, slice_s: int = SLICE_S,
-                   gap_s: int | None = None, materialized: bool = True) -> DataFrame:
+                   gap_s: int | None = None, max_rows: int = MAX_SLICE_ROWS) -> DataFrame:
     """Number each key's events and attach the next event's fields.
 
     Adds ``seq`` (1-based position within the key), ``next`` (struct of
@@ -55,59 +100,35 @@ def sequence_track(events: DataFrame, keys: Sequence[str] = ("busId",),
     ``gap_s``; exactly ``gap_s`` stays in the trip) and clears ``next`` where it
     would cross into the next trip.
 
-    Plan: one hash exchange on (key, slice) feeds a single window pass, which
-    is checkpointed (``materialized``) so input is read and parsed once. The per-slice table is
-    aggregated from the checkpoint, ordered per key, and joined back on
-    (key, slice). Where that table is too large to broadcast, the join shuffles
-    the events once more.
+    Plan: one hash exchange of the events on (key, slice) feeds a single window pass. The
+    per-slice table is aggregated before its own shuffle and joined back on the same
+    keys. Slices are never wider than ``gap_s``, so a trip can only start at a slice's first event.
     """
-    keys = list(keys)
     order_cols = _order_columns(events)
-    base = (events
-            .withColumn("_key", F.struct(*[F.col(k) for k in keys]))
-            .withColumn("_slice", slice_of(F.col("event_ts"), slice_s)))
-    fields = list(dict.fromkeys([*next_fields, "event_ts"]))
-    nxt = F.struct(*[F.col(c) for c in fields])
-    in_slice = Window.partitionBy("_key", "_slice").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    ranked = (base
-              .withColumn("_pos", F.row_number().over(in_slice))
-              .withColumn("_next_in_slice", F.lead(nxt).over(in_slice)))
-    gap_us = None if gap_s is None else F.lit(int(gap_s) * 1_000_000)
-    aggs = [F.max("_pos").alias("_n"), F.min_by(nxt, "_pos").alias("_first")]
-    if gap_s is not None:
-        # A trip starts inside a slice where the previous event is over a gap earlier.
-        prev_us = F.unix_micros(F.lag("event_ts").over(in_slice))
-        ranked = ranked.withColumn(
-            "_start", F.coalesce((F.unix_micros("event_ts") - prev_us) > gap_us, F.lit(False)).cast("int"))
-        ranked = ranked.withColumn(
-            "_starts_upto", F.sum("_start").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-        aggs += [F.max("event_ts").alias("_last_ts"), F.sum("_start").alias("_starts")]
-    if materialized:
-        ranked = materialize(ranked)
-    slices = ranked.groupBy("_key", "_slice").agg(*aggs)
+    events = with_slices(events, keys, slice_s if gap_s is None else min(slice_s, gap_s), max_rows)
+    nxt = F.struct(*[F.col(c) for c in dict.fromkeys([*next_fields, "event_ts"])])
+    slices = events.groupBy("_key", "_slice").agg(
+        F.count(F.lit(1)).alias("_n"), F.min_by(nxt, order_key(order_cols)).alias("_first"), F.max("event_ts").alias("_last_ts"))
     across = Window.partitionBy("_key").orderBy("_slice")
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
-    cols = [
-        "_key", "_slice",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_offset"),
+    links = slices.select(
+        "_key", "_slice", F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.lead("_first").over(across).alias("_next_slice_first"),
-    ]
+        (F.unix_micros("_first.event_ts") - F.unix_micros(F.lag("_last_ts").over(across))).alias("_silence"))
+    kept = ["_key", "_slice", "_offset", "_next_slice_first"]
     if gap_s is not None:
-        # The slice's first event starts a trip when the previous slice ended over a gap earlier.
-        slices = slices.withColumn("_edge", F.coalesce(
-            (F.unix_micros("_first.event_ts") - F.unix_micros(F.lag("_last_ts").over(across))) > gap_us,
-            F.lit(False)).cast("int"))
-        slices = slices.withColumn("_slice_starts", F.col("_starts") + F.col("_edge"))
-        cols += [(F.coalesce(F.sum("_slice_starts").over(before), F.lit(0)) + F.col("_edge")).alias("_trips_before")]
-    out = (ranked.join(slices.select(*cols), ["_key", "_slice"], "inner")
+        gap_us = F.lit(int(gap_s) * 1_000_000)
+        starts = F.sum(F.when(F.col("_silence") > gap_us, 1).otherwise(0)).over(across)
+        links = links.withColumn("trip_no", (F.lit(1) + starts).cast("int"))
+        kept.append("trip_no")
+    in_slice = Window.partitionBy("_key", "_slice").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    out = (events.withColumn("_pos", F.row_number().over(in_slice))
+           .withColumn("_next_in_slice", F.lead(nxt).over(in_slice))
+           .join(links.select(*kept), ["_key", "_slice"])
            .withColumn("seq", (F.col("_offset") + F.col("_pos")).cast("long"))
-           .withColumn("next", F.coalesce(F.col("_next_in_slice"), F.col("_next_slice_first")))
+           .withColumn("next", F.coalesce("_next_in_slice", "_next_slice_first"))
            .drop("_offset", "_next_in_slice", "_next_slice_first"))
     if gap_s is not None:
-        out = (out.withColumn("trip_no", (F.lit(1) + F.col("_trips_before") + F.col("_starts_upto")).cast("int"))
-               .withColumn("next", F.when(
-                   (F.unix_micros("next.event_ts") - F.unix_micros("event_ts")) <= gap_us, F.col("next")))
-               .drop("_start", "_starts_upto", "_trips_before"))
+        out = out.withColumn("next", F.when((F.unix_micros("next.event_ts") - F.unix_micros("event_ts")) <= gap_us, F.col("next")))
     return out
 
 

@@ -48,5 +48,7 @@ TRIP_GAP_S = 1800
 # Width in seconds of the time slices a bus's track is cut into, so that one
 # busy bus id never has to be ordered inside a single task.
 SLICE_S = 3600
+# Events of one bus that are ordered together; busier slices are made narrower.
+MAX_SLICE_ROWS = 5_000_000
 # Event kind the message schema declares.
 LOCATION_EVENT = "location"
