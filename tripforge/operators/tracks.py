@@ -37,10 +37,6 @@ def order_key(columns: Sequence[str] = ORDER_COLUMNS) -> Column:
     return F.struct(*[F.col(c) for c in columns])
 
 
-def _order_columns(df: DataFrame) -> list[str]:
-    return [c for c in ORDER_COLUMNS if c in df.columns]
-
-
 def slice_of(ts: Column, slice_s: int = SLICE_S) -> Column:
     """Index of the fixed-width time slice holding an instant."""
     return F.floor(F.unix_micros(ts) / F.lit(slice_s * 1_000_000)).cast("long")
@@ -89,37 +85,39 @@ def with_slices(events: DataFrame, keys: Sequence[str], slice_s: int, max_rows:
 
 def sequence_track(events: DataFrame, keys: Sequence[str] = ("busId",),
                    next_fields: Sequence[str] = NEXT_FIELDS, slice_s: int = SLICE_S,
-                   gap_s: int | None = None, max_rows: int = MAX_SLICE_ROWS) -> DataFrame:
+                   gap_s: int | None = None, max_rows: int = MAX_SLICE_ROWS,
+                   order: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """Number each key's events and attach the next event's fields.
 
     Adds ``seq`` (1-based position within the key), ``next`` (struct of
     ``next_fields`` of the following event, null for the last) and the helper
-    columns ``_key``, ``_slice`` and ``_pos`` (position inside the slice) that
+    columns ``_key``, ``_slice``, ``_pos`` (position inside the slice) and ``_size`` (of the slice) that
     downstream aggregations use to stay partitioned. With ``gap_s``, also adds
     ``trip_no`` (1 for a key's first event, +1 after each silence longer than
-    ``gap_s``; exactly ``gap_s`` stays in the trip) and clears ``next`` where it
-    would cross into the next trip.
+    ``gap_s``; exactly ``gap_s`` stays in the trip) and ``trip_start`` (``next_fields`` of the
+    trip's first event), and clears ``next`` where it would cross into the next trip.
 
     Plan: one hash exchange of the events on (key, slice) feeds a single window pass. The
     per-slice table is aggregated before its own shuffle and joined back on the same
     keys. Slices are never wider than ``gap_s``, so a trip can only start at a slice's first event.
     """
-    order_cols = _order_columns(events)
+    order_cols = [c for c in order if c in events.columns]
     events = with_slices(events, keys, slice_s if gap_s is None else min(slice_s, gap_s), max_rows)
     nxt = F.struct(*[F.col(c) for c in dict.fromkeys([*next_fields, "event_ts"])])
     slices = events.groupBy("_key", "_slice").agg(
-        F.count(F.lit(1)).alias("_n"), F.min_by(nxt, order_key(order_cols)).alias("_first"), F.max("event_ts").alias("_last_ts"))
+        F.count(F.lit(1)).alias("_size"), F.min_by(nxt, order_key(order_cols)).alias("_first"), F.max("event_ts").alias("_last_ts"))
     across = Window.partitionBy("_key").orderBy("_slice")
     links = slices.select(
-        "_key", "_slice", F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        "_key", "_slice", "_size", "_first", F.coalesce(F.sum("_size").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.lead("_first").over(across).alias("_next_slice_first"),
         (F.unix_micros("_first.event_ts") - F.unix_micros(F.lag("_last_ts").over(across))).alias("_silence"))
-    kept = ["_key", "_slice", "_offset", "_next_slice_first"]
+    kept = ["_key", "_slice", "_size", "_offset", "_next_slice_first"]
     if gap_s is not None:
         gap_us = F.lit(int(gap_s) * 1_000_000)
-        starts = F.sum(F.when(F.col("_silence") > gap_us, 1).otherwise(0)).over(across)
-        links = links.withColumn("trip_no", (F.lit(1) + starts).cast("int"))
-        kept.append("trip_no")
+        starts = F.coalesce(F.col("_silence") > gap_us, F.lit(True))
+        links = (links.withColumn("trip_no", F.count_if(starts).over(across).cast("int"))
+                 .withColumn("trip_start", F.last(F.when(starts, F.col("_first")), ignorenulls=True).over(across)))
+        kept += ["trip_no", "trip_start"]
     in_slice = Window.partitionBy("_key", "_slice").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     out = (events.withColumn("_pos", F.row_number().over(in_slice))
            .withColumn("_next_in_slice", F.lead(nxt).over(in_slice))
@@ -161,9 +159,9 @@ def fill_speed(legged: DataFrame) -> DataFrame:
 
 
 def imputed_track(valid: DataFrame, keys: Sequence[str] = ("busId",), gap_s: int | None = None,
-                  slice_s: int = SLICE_S) -> DataFrame:
+                  slice_s: int = SLICE_S, next_fields: Sequence[str] = NEXT_FIELDS) -> DataFrame:
     """Valid events with ``seq``, legs and filled speeds; split into trips when ``gap_s`` is set."""
-    return fill_speed(with_legs(sequence_track(valid, keys, slice_s=slice_s, gap_s=gap_s)))
+    return fill_speed(with_legs(sequence_track(valid, keys, next_fields, slice_s=slice_s, gap_s=gap_s)))
 
 
 # ---------------------------------------------------------------- flat outputs

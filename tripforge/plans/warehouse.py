@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripforge.operators import anomalies, quality, reports, sketches, sites, summary, tracks
+from tripforge.operators import anomalies, quality, reports, sketches, sites, summary, tracks, visits
 from tripforge.operators.prepare import normalize_events, valid_events, with_event_time
 from tripforge.plans import jobs
 from tripforge.schema import KAFKA_RECORD_SCHEMA, TRIP_COLUMNS, TRIP_GAP_S
@@ -273,6 +273,28 @@ def route_stop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.route_stop_learning(valid_telemetry(spark, data_dir), TRIP_GAP_S)
 
 
+# ---------------------------------------------------- stops and timetable
+
+
+def stop_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places where buses are meant to stop."""
+    return spark.read.schema("stop_id bigint, stop_name string, lat double, long double").parquet(f"{data_dir}/stop_sites.parquet")
+
+
+def valid_route_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable events of the buses that drive by the timetable."""
+    return valid_events(read_telemetry(spark, f"{data_dir}/route_telemetry.parquet"))
+
+
+def stop_dwell_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.stop_dwell_times(valid_route_events(spark, data_dir), stop_sites(spark, data_dir))
+
+
+def timetable_adherence_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    timetable = spark.read.parquet(f"{data_dir}/timetable.parquet")
+    return visits.timetable_adherence(valid_route_events(spark, data_dir), timetable, stop_sites(spark, data_dir))
+
+
 # ---------------------------------------------------------- input quality
 
 
