@@ -1,5 +1,6 @@
 """Streaming trips agree with batch trips, and a restart from the checkpoint repeats nothing."""
 
+import json
 import uuid
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tripforge.operators.summary import trip_summary
 from tripforge.plans import warehouse
 from tripforge.plans.jobs import decoded_events
 from tripforge.operators.prepare import valid_events
-from tripforge.schema import TRIP_COLUMNS
+from tripforge.schema import KAFKA_RECORD_SCHEMA, TRIP_COLUMNS
 from tripforge.session import workspace_dir
 from tripforge.streaming import jobs as stream_jobs
 from tripforge.streaming.runner import run_available
@@ -93,3 +94,14 @@ def test_alert_stream_restart_neither_repeats_nor_loses(spark, data_root):
         run_available(stream_jobs.hard_brake_alerts(events), f"{out}/sink", f"{out}/checkpoint")
         rows = spark_rows(spark.read.parquet(f"{out}/sink"))
     assert rows == spark_rows(warehouse.streamed_hard_brake_alerts(spark, data_dir))
+
+
+def test_only_events_behind_the_watermark_are_late(spark):
+    out = f"{workspace_dir(spark)}/test-late/{uuid.uuid4().hex}"
+    # Made-up queue records; each list arrives in a trigger of its own.
+    for part, times in enumerate([["10:00"], ["12:00"], ["12:01", "09:00", "11:55"], ["11:49"]]):
+        values = [json.dumps({"busId": "b", "lat": 1.0, "long": 2.0, "eventTime": f"2017-05-01T{time}Z"}).encode() for time in times]
+        rows = [(None, value, "t", part, k, None, 0) for k, value in enumerate(values)]
+        spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA).coalesce(1).write.parquet(f"{out}/topic/{part}")
+    late = stream_jobs.late_events_job(spark, f"{out}/topic", f"{out}/out")
+    assert sorted(r.eventTime for r in late.collect()) == ["2017-05-01T09:00Z", "2017-05-01T11:49Z"]

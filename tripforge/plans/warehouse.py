@@ -23,7 +23,7 @@ from tripforge.sinks.snapshots import read_latest
 from tripforge.sources.landing import parse_json_lines
 from tripforge.sources.messages import decode_messages
 from tripforge.sources.telemetry import read_telemetry, telemetry_profile
-from tripforge.streaming import jobs as stream_jobs
+from tripforge.streaming import deviations, jobs as stream_jobs
 from tripforge.streaming.runner import run_available, run_batches
 
 SPEED_LIMIT_KPH = 80.0
@@ -338,14 +338,14 @@ def reject_reason_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- streaming
 
 
-def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_stream(spark: SparkSession, data_dir: str, table: str = "bus_messages") -> DataFrame:
     """The queue table read as a stream of records (a parquet landing of the topic).
 
     The path is given as a pattern so the table may be one file or a folder
     that keeps receiving files.
     """
     return (spark.readStream.schema(KAFKA_RECORD_SCHEMA).format("parquet")
-            .load(f"{data_dir}/bus_messages.parquet*"))
+            .load(f"{data_dir}/{table}.parquet*"))
 
 
 def _stream_to_table(spark: SparkSession, df: DataFrame, job: str, output_mode: str = "append") -> DataFrame:
@@ -376,3 +376,12 @@ def streamed_last_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     run_batches(stream_jobs.latest_positions(events),
                 stream_jobs.upsert_positions(spark, f"{out}/positions"), f"{out}/checkpoint", output_mode="update")
     return stream_jobs.position_table(read_latest(spark, f"{out}/positions"))
+
+
+def streamed_route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the usual routes from stored telemetry, then watch the queue of the same buses for other steps."""
+    out = run_folder(spark, "route-alerts")
+    sites = stop_sites(spark, data_dir)
+    shares = deviations.learn_routes(valid_route_events(spark, data_dir), sites, f"{out}/usual")
+    events = stream_jobs.landed_messages(spark, message_stream(spark, data_dir, "route_messages"), out)
+    return deviations.route_deviation_job(spark, events, sites, shares, out)
