@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripforge.operators import anomalies, quality, reports, sketches, sites, summary, tracks, visits
 from tripforge.operators.prepare import normalize_events, valid_events, with_event_time
-from tripforge.plans import jobs
+from tripforge.plans import history, jobs
 from tripforge.schema import KAFKA_RECORD_SCHEMA, TRIP_COLUMNS, TRIP_GAP_S
 from tripforge.session import workspace_dir
 from tripforge.sinks.documents import FolderSender, post_trips
@@ -335,6 +335,13 @@ def reject_reason_table(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_json_lines(telemetry_lines(spark, data_dir)))
 
 
+def central_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the typed table, the queue and the gateway files into one table with each event once."""
+    loads = {"telemetry": history.table_rows(telemetry(spark, data_dir)), "messages": history.message_rows(bus_messages(spark, data_dir)),
+             "lines": history.line_rows(telemetry_lines(spark, data_dir))}
+    return history.merge_loads(spark, loads, "all", run_folder(spark, "history"))
+
+
 # -------------------------------------------------------------- streaming
 
 
