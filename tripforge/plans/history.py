@@ -87,7 +87,7 @@ def rebuild_days(spark: SparkSession, store: str, days: list) -> None:
     copies = [F.count_if(F.col("source") == source).alias(name) for source, name in SOURCES.items()]
     events = received.groupBy(*EVENT_FIELDS, "event_ts", "day").agg(*copies)
     marks = spark.createDataFrame([(day,) for day in days], "day date")
-    (events.unionByName(marks, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (events.unionByName(marks, allowMissingColumns=True).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(f"{store}/events"))
 
 
