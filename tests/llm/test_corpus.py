@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripforge.llm import (archives, decontaminate, exact_dedup, html_text, line_templates, mixing, repeated_text, simhash,
@@ -124,10 +125,11 @@ def test_token_files_round_trip(spark, docs, none, rows, bits):
 
 def test_words_encode_like_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoder, rng = token_planes.WordEncoder(path, 1), random.Random(3)
+    encoder, rng = token_planes.WordEncoder(path, 1, known_words=500), random.Random(3)
     texts = ["".join(rng.choices("abIT\u00e9\u03a3\u0308\u2026 \n'.,s%7-_\")", k=rng.randint(0, 60))) for _ in range(3000)]
     whole = [np.array([*encoder.tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes() for t in texts]
-    assert encoder.encode(texts) == whole
+    assert sum((encoder.encode(pa.array(texts[k:k + 100])) for k in range(0, len(texts), 100)), []) == whole
+    assert encoder.encode(pa.array([None, "", " "])) == [b"\1\0\0\0"] * 3 and encoder.encode(pa.array([], "string")) == []
 
 
 def test_mix_reaches_targets_without_over_repeating(docs, none, rows):

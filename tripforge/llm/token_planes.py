@@ -12,11 +12,11 @@ shard with the position of its first id in the whole corpus.
 """
 
 import os
-from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,8 @@ from pyspark.sql.window import Window
 
 BLOCK_IDS = 65_536
 SEGMENT_IDS = 1_000_000
-KNOWN_WORDS = 400_000       # encoded words that a Python worker remembers, at about 200 bytes each
+PORTION = 2000              # texts that are encoded at once
+KNOWN_WORDS = 600_000       # encoded words that a Python worker remembers, at about 200 bytes each
 
 SEGMENT = ("shard int, segment int, start long, doc_ids array<long>, lengths array<long>, "
            "plane_bits int, planes array<binary>")
@@ -54,29 +55,54 @@ class WordEncoder:
     """Encodes texts word by word and remembers each word's ids.
 
     For tokenizers whose tokens never hold white space and never depend on what stands
-    beyond it, the result equals encoding the whole text, at a fraction of the work.
+    beyond it, the result equals encoding the whole text, at a fraction of the work. Half of the
+    memory holds the words met last. When it is full, it becomes the older half, from which
+    words move back as they are met again; the rest is forgotten when the next half is full.
     """
 
     def __init__(self, path: str, end_id: int, known_words: int = KNOWN_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark already runs a task per core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.end, self.known = Tokenizer.from_file(path), np.uint32(end_id).tobytes(), {}
-        self.known_words = known_words
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian uint32 ids of each text, followed by the end id. None counts as empty."""
-        words = [(text or "").encode().split() for text in texts]
-        seen = set().union(*words)
-        if len(self.known) > self.known_words:       # start again with those in use, so common words stay
-            self.known = {word: self.known[word] for word in seen if word in self.known}
-        new = [word for word in seen if word not in self.known]
-        portion = max(1, self.known_words // 10)        # the tokenizer holds about 1 kB for each word of a portion
-        for k in range(0, len(new), portion):
-            part = new[k:k + portion]
-            coded = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            self.known.update(zip(part, (array("I", word.ids).tobytes() for word in coded), strict=True))
-        return [b"".join(map(self.known.__getitem__, text)) + self.end for text in words]
+        self.tokenizer, self.end, self.half = Tokenizer.from_file(path), end_id, max(1, known_words // 2)
+        self.known, self.older = {}, {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Make sure that all of ``words``, which are distinct, are in ``known``."""
+        if len(self.known) > self.half:
+            self.known, self.older = {}, self.known
+        new = []
+        for word in words:
+            if word not in self.known:
+                ids = self.older.get(word)
+                if ids is None:
+                    new.append(word)
+                else:
+                    self.known[word] = ids
+        for k in range(0, len(new), 500):       # as one text of separate words, which saves the tokenizer much of its work
+            part = new[k:k + 500]
+            coded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(coded.ids, "<u4").tobytes()
+            cuts = 4 * np.searchsorted(np.array(coded.word_ids, "i8"), np.arange(len(part) + 1))
+            self.known.update(zip(part, (ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)), strict=True))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Little-endian uint32 ids of each text, followed by the end id. Null counts as empty."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = split.flatten().dictionary_encode()
+        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
+        self._learn(distinct)
+        coded = [self.known[word] for word in distinct]
+        table = np.frombuffer(b"".join(coded), "<u4")
+        sizes = np.fromiter(map(len, coded), "i8", len(coded)) // 4
+        begins = np.cumsum(sizes) - sizes
+        lengths = sizes[which]
+        stops = np.r_[0, np.cumsum(lengths)]
+        ids = table[np.repeat(begins[which] - stops[:-1], lengths) + np.arange(stops[-1])]
+        ends = stops[np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))]       # where each text ends
+        data = np.insert(ids, ends, self.end).astype("<u4").tobytes()
+        cuts = 4 * np.r_[0, ends + 1 + np.arange(len(ends))]
+        return [data[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -105,9 +131,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id
             return pa.RecordBatch.from_pylist([row], schema=layout)
 
         for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                part = batch.slice(k, 500)
-                for doc_id, data in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
+            for k in range(0, batch.num_rows, PORTION):
+                part = batch.slice(k, PORTION)
+                for doc_id, data in zip(part.column(0).to_pylist(), encoder.encode(part.column(1)), strict=True):
                     ids.append(doc_id)
                     coded.append(data)
                     size += len(data) // 4
