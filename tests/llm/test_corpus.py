@@ -49,9 +49,13 @@ def test_exact_copies_and_later_batches(spark, docs, none, rows):
         (hashlib.sha256((r[1] or "").encode()).hexdigest(), texts[r[1] or ""]) for r in rows)
     assert sum(r.kept for r in got) == len(texts)
     index = exact_dedup.open_index(spark, "digests_of_test", new_folder(spark, "digests"), 4)
-    assert exact_dedup.deduplicate(docs, index).filter("kept").count() == len(texts)
-    assert exact_dedup.deduplicate(docs, index).filter("kept").count() == 0
-    assert exact_dedup.deduplicate(none, index).count() == 0
+    first = {tuple(r) for r in exact_dedup.deduplicate(docs, index, "first").collect()}
+    best = {text: max((r[0] for r in rows if (r[1] or "") == text and r[0] is not None), default=None) for text in texts}
+    assert {(r[4], r[1]) for r in first} == {(hashlib.sha256(text.encode()).hexdigest(), doc_id) for text, doc_id in best.items()}
+    assert {tuple(r) for r in exact_dedup.deduplicate(docs, index, "first").collect()} == first      # as after a lost result
+    later = exact_dedup.deduplicate(docs, index, "second")
+    assert later.filter("kept").count() == 0 and {(r[4], r[1]) for r in later.collect()} == {(r[4], r[1]) for r in first}
+    assert exact_dedup.deduplicate(none, index, "third").count() == 0
 
 
 def test_near_duplicates_match_all_pairs(docs, none, rows):
@@ -138,12 +142,18 @@ def test_mix_reaches_targets_without_over_repeating(docs, none, rows):
     assert all(r.taken <= 3 * r["size"] for r in got)
     for source in {r.source for r in got}:
         mine = [r for r in got if r.source == source]
-        assert abs(sum(r.taken for r in mine) - mine[0].target) <= 3 * mixing.BLOCK_WORDS
+        assert abs(sum(r.taken for r in mine) - mine[0].target) <= 0.5
     assert sorted(got, key=str) == sorted(mixing.mixed_words(docs).collect(), key=str)
     assert mixing.mixed_words(none).count() == 0 and mixing.apply_mix(none).count() == 0
     assert mixing.apply_mix(docs).columns == docs.columns
 
 
+def test_small_sources_get_their_share(spark):
+    rows = [(k, words(random.Random(k), 120), f"s{k:02}") for k in range(60)] + [(60, "one two three", "tiny")]
+    got = mixing.mixed_words(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(abs(r.taken - r.target) <= 0.5 for r in got) and min(r.taken for r in got) > 0
+
+
 def test_targets_stop_at_three_times_a_source():
     assert mixing.target_words([("b", 100), (None, 1), ("a", 100)]) == [("a", 100, 66.0), ("b", 100, 132.0), (None, 1, 3.0)]
     assert mixing.target_words([]) == [] and mixing.target_words([("a", 0)]) == [("a", 0, 0.0)]
@@ -190,6 +200,8 @@ def test_toxicity_holds_on_unseen_documents(spark, none):
     assert np.mean([r.predicted == (r.doc_id % 5 == 0) for r in scored]) > 0.95
     assert toxicity.toxicity_scores(docs, labels.limit(0)).filter("score between 0 and 1").count() == docs.count()
     assert toxicity.drop_toxic(none, labels).count() == 0
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs, labels.filter("toxic = 1")).collect() if r.doc_id is not None and r.doc_id < 1500}
+    assert np.mean([k in kept for k in range(1500) if k % 5]) > 0.99 and np.mean([k in kept for k in range(0, 1500, 5)]) < 0.5
 
 
 def test_recurring_templates_go_and_prose_stays(spark, none):

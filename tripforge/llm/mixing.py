@@ -5,7 +5,9 @@ The mix is a sequence of slots that each take one block of equally many words. S
 cumulative weights holds the point fills the slot. Such points spread evenly at every
 length, so any stretch of the mix is close to the targets. Each source's documents
 are shuffled, laid end to end and cut into blocks, and its ``k``-th slot takes its
-``k``-th block, starting again from the front when the source is used up.
+``k``-th block, starting again from the front when the source is used up. Blocks beyond a source's
+target stay out, and blocks for which its slots don't suffice follow at the end of the mix, so
+that also the smallest source gets its share.
 """
 
 import numpy as np
@@ -92,10 +94,11 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     copies = F.sequence(F.lit(0), F.least(F.lit(REPEATS - 1), F.ceil(F.col("target") / F.col("source_size")).cast("int")))
     laid = (placed.withColumn("copy", F.explode(copies))
             .withColumn("begin", F.col("begin") + F.col("copy") * F.col("source_size"))
-            .withColumn("end", F.col("begin") + F.col("size")))
+            .withColumn("end", F.least(F.col("begin") + F.col("size"), F.round("target").cast("long"))).filter("begin < end"))
     blocks = F.sequence(F.floor(F.col("begin") / BLOCK_WORDS), F.floor((F.col("end") - 1) / BLOCK_WORDS))
-    schedule = laid.withColumn("block", F.explode(blocks)).join(ranked, ["number", "block"]).select(
-        "slot", "row", "copy",
+    at_end = F.lit(n_slots) + F.col("block") * len(plan) + F.col("number")
+    schedule = laid.withColumn("block", F.explode(blocks)).join(ranked, ["number", "block"], "left").select(
+        F.coalesce("slot", at_end).alias("slot"), "row", "copy",
         (F.greatest("begin", F.col("block") * BLOCK_WORDS) - F.col("begin")).alias("first"),
         (F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - F.col("begin")).alias("last"))
     return documents, schedule
@@ -124,8 +127,7 @@ def apply_mix(docs: DataFrame) -> DataFrame:
     copies = (schedule.groupBy("row", "copy").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
               .join(documents, "row").filter("2 * taken > size")
               .groupBy("doc_id", "tie").agg(F.count("*").alias("copies"), F.countDistinct("row").alias("rows")))
-    keyed = docs.withColumn("_tie", F.xxhash64(F.coalesce("text", F.lit(""))))
-    chosen = copies.select(F.col("doc_id").alias("_id"), F.col("tie").alias("_hash"),
-                           F.ceil(F.col("copies") / F.col("rows")).cast("int").alias("_copies"))
-    return (keyed.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_tie") == F.col("_hash")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    keyed = docs.select(F.struct("*").alias("document"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    times = F.ceil(F.col("copies") / F.col("rows")).cast("int")
+    return (keyed.join(copies, F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("text_hash") == F.col("tie")))
+            .select("document", F.explode(F.sequence(F.lit(1), times))).select("document.*"))

@@ -180,8 +180,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     kept = (near_duplicates(docs).filter("doc_id <=> component_id").groupBy("root")
             .agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select("kept.*"))
-    kept = saved(kept, "kept").toDF("_id", "_hash")
-    hashed = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    one = Window.partitionBy("_id", "_hash").orderBy(F.lit(0))
-    return (hashed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
-            .withColumn("_copy", F.row_number().over(one)).filter("_copy = 1").select(*docs.columns))
+    kept = saved(kept, "kept")
+    hashed = docs.select(F.struct("*").alias("document"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    one = Window.partitionBy("doc_id", "text_hash").orderBy(F.lit(0))
+    return (hashed.join(kept, F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
+            .withColumn("copy", F.row_number().over(one)).filter("copy = 1").select("document.*"))

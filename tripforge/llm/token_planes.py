@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 BLOCK_IDS = 65_536
 SEGMENT_IDS = 1_000_000
 PORTION = 2000              # texts that are encoded at once
-KNOWN_WORDS = 600_000       # encoded words that a Python worker remembers, at about 200 bytes each
+KNOWN_WORDS = 1_000_000       # encoded words that a Python worker remembers, at about 200 bytes each
 
 SEGMENT = ("shard int, segment int, start long, doc_ids array<long>, lengths array<long>, "
            "plane_bits int, planes array<binary>")

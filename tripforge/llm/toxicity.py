@@ -35,7 +35,8 @@ def fit(positive: list, unlabelled: list, prior: float, steps: int = 300, rate:
 
     ``prior`` is the share of positives in the unlabelled texts. The risk is
     ``prior * R(positive, 1) + max(0, R(unlabelled, 0) - prior * R(positive, 0))``. While the
-    second part is negative, its gradient is followed backwards. Words that are about as
+    second part is negative, its gradient is followed backwards. A ``prior`` that is higher than the
+    words of the unlabelled texts allow is lowered, since it would make every text toxic. Words that are about as
     common in both kinds of text are left out. Without positive texts the model gives
     every text the prior.
     """
@@ -47,6 +48,12 @@ def fit(positive: list, unlabelled: list, prior: float, steps: int = 300, rate:
     share = (toxic_texts + other_texts + 1) / (n_pos + n_unl + 2)
     error = np.sqrt(share * (1 - share) * (1 / n_pos + 1 / n_unl))
     telling = np.abs(toxic_texts / n_pos - other_texts / n_unl) >= MIN_CONTRAST * error
+    signs = telling & (toxic_texts / n_pos > other_texts / n_unl)
+    if signs.any():
+        # Unlabelled texts hold a sign of toxicity at least as often as the toxic ones among them do.
+        often = (other_texts[signs] + np.sqrt(other_texts[signs] + 1)) / n_unl
+        prior = min(prior, float((often / (toxic_texts[signs] / n_pos)).min()))
+        base = float(np.log(prior / max(1 - prior, 1e-6)))
     texts = [row[telling[row]] for row in positive + unlabelled]
     owner = np.repeat(np.arange(len(texts)), [len(row) for row in texts])
     word = np.concatenate(texts)
@@ -80,14 +87,16 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> tup
     whole corpus whatever their labels, so they hold toxic ones at the corpus's own rate.
     Held-out documents are left out of both. At most ``MAX_POSITIVE`` and
     ``MAX_UNLABELLED`` texts, chosen by a hash of their ids, are read. ``prior`` defaults to
-    the share of toxic texts among the labelled ones.
+    the share of toxic texts among the labelled ones. Where all labels are toxic, it is the share of
+    documents that are labelled so, the least that it can be. Repeated rows count once.
     """
     marks = (labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
              .filter(~held_out(F.col("doc_id"))))
-    if prior is None:
-        prior = marks.agg(F.avg("toxic")).first()[0] or 0.0
     order = F.xxhash64("doc_id", F.lit("train"))
     ids = docs.filter(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id").distinct()
+    if prior is None:
+        toxic, labelled = marks.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
+        prior = toxic / max(labelled if toxic < labelled else ids.count(), toxic, 1)
     positive = marks.filter("toxic = 1").select("doc_id").join(ids, "doc_id").orderBy(order).limit(MAX_POSITIVE)
     unlabelled = ids.orderBy(order).limit(MAX_UNLABELLED)
     chosen = positive.withColumn("positive", F.lit(True)).union(unlabelled.withColumn("positive", F.lit(False)))
