@@ -1,6 +1,7 @@
 """Prepare a training corpus: filter, de-duplicate, decontaminate, mix and tokenize documents.
 
-Each stage takes all documents that the one before it kept. ``run`` writes every stage's
+Each stage takes all documents that the one before it kept. Null texts count as empty; of repeated
+rows one passes the near-duplicate stage. Extra columns are carried along as far as the mix. ``run`` writes every stage's
 result to the shared workspace and reads it again, so a lost executor never repeats
 an earlier stage.
 """
@@ -11,13 +12,14 @@ from tripforge.llm import decontaminate, mixing, simhash, token_planes, toxicity
 from tripforge.llm.queries import TOKENIZER, table
 from tripforge.llm.shared import new_folder, saved
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 TEXT_ROWS = 1000        # texts that a Python worker holds at once; Spark's default of 10,000 rows suits short ones
 KNOWN_WORDS = 50_000    # encoded words that a Python worker remembers; it shares its memory with the other stages
 
 
 def hold_few_texts(spark):
     """Bound the memory of the session's Python workers, which stay alive between stages."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+    spark.conf.set(BATCH_ROWS, TEXT_ROWS)
 
 
 def drop_toxic(spark, docs, sf_dir):
@@ -62,7 +64,10 @@ STAGES = [
 
 def run(spark, sf_dir):
     """Apply all stages to the ``documents`` table below ``sf_dir``; returns the last one's result."""
-    docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name)
+    docs, before = table(spark, sf_dir, "documents"), spark.conf.get(BATCH_ROWS)
+    try:
+        for name, stage in STAGES:
+            docs = saved(stage(spark, docs, sf_dir), name)
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
     return docs
