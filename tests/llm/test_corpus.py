@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -235,6 +236,22 @@ def test_short_and_oddly_named_blocks_are_kept():
         assert html_text.main_text(page) == text.strip()
 
 
+def test_the_article_is_found_on_careless_pages():
+    text = ("long text " * 20).strip()
+    assert html_text.main_text(f"<div><p>{text}</p><p>End.</p></div><article>Read next</article>") == f"{text}\nEnd."
+    assert html_text.main_text(f"<div class=ad>{text}</div><article>Short.</article><footer>{text}</footer>") == "Short."
+    assert html_text.main_text("""<p data-x=don't>one</p><p title="5" tall">two</p><p title="a > b">it's</p>""") == "one\ntwo\nit's"
+    assert html_text.main_text(f"<ul>{'<li><a href=x>menu</a>' * 20}</ul><p>{text}<p>End.") == "\n".join([*["menu"] * 3, text, "End."])
+    assert html_text.main_text("<div class=widget>" * 2000 + text + "</div>" * 2000) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a =">"', "<p x='", "<!-", "<title>", "<b></i>", "<span class=ad><p>"])
+def test_broken_pages_are_read_in_linear_time(part):
+    began = time.process_time()
+    html_text.main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 10
+
+
 def test_arc_files_become_warc_records(spark):
     payload = b"\xff\x00<p>" + b"x" * 200
     block = b"HTTP/1.1 200 OK\r\nServer: s\r\n\r\n" + payload

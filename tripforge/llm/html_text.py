@@ -1,11 +1,16 @@
 """Main text of web pages: all of it but menus, adverts, forms, scripts and the like.
 
-Every block element becomes a line of its own. Lines of any length are kept. An element
-that looks like a menu or advert but holds most of the page's text is read as well.
+Every block element becomes a line of its own, of any length. Elements that look like a menu
+or advert are left out unless they hold most of the text of a page that marks no article. Where
+the article is not marked, sliding windows over the lines show where text outside links begins and ends;
+the lines between are the article. Pages may be broken in any way: the time to read one grows
+with its length alone.
 """
 
 import html
 import re
+from collections import defaultdict
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,90 +30,196 @@ HINTS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrum
          "sponsored", "subscribe", "toolbar", "widget"}
 PARTS = {"area", "bar", "block", "bottom", "box", "container", "item", "items", "left", "links", "list", "main", "posts", "right",
          "section", "site", "top", "wrapper"}
-INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
-          "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
-          "u", "var", "wbr"}
+INLINE = {"a", "abbr", "acronym", "audio", "b", "bdi", "bdo", "big", "button", "canvas", "cite", "code", "data", "del", "dfn",
+          "em", "embed", "font", "i", "iframe", "img", "input", "ins", "kbd", "label", "map", "mark", "noscript", "object",
+          "output", "picture", "q", "s", "samp", "script", "select", "small", "source", "span", "strike", "strong", "style",
+          "sub", "sup", "svg", "template", "textarea", "time", "tt", "u", "var", "video", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
-                    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)>""", re.S | re.I)
+# Elements whose content is no markup.
+RAW = {"iframe", "script", "style", "textarea", "title"}
+# Elements that end where one of the given ones begins; a paragraph ends at any block.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
+            "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}}
+TABLE = {"table", "tbody", "td", "tfoot", "th", "thead", "tr"}
+CONTAINERS = {"aside", "body", "center", "div", "form", "section", "td"}
+WINDOW_LINES = 7
+
+_START = re.compile("<(?=[a-zA-Z/!?])")
+_OTHER = r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>"
+_NAME = r"<(/?)([a-zA-Z][^\s/>]*+)"
+_TAG = re.compile(rf"""{_OTHER}|{_NAME}((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)>""", re.S)     # quotes count after = only
+_UNQUOTED_TAG = re.compile(f"{_OTHER}|{_NAME}([^>]*+)>", re.S)
+_RAW_ENDS = {name: re.compile(rf"</{name}\b", re.I) for name in RAW}
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
 
+READ, DOUBTFUL, NEVER = range(3)
+
 
-def _unread(name: str, attributes: str, in_article: bool) -> bool:
-    if name in UNREAD or name == "footer" or (name in FRAME and not in_article):
-        return True
+def _mark(name: str, attributes: str, in_article: bool) -> int:
+    """Whether an element is read, never read, or only if it holds most of the text."""
+    if name in UNREAD:
+        return DOUBTFUL if name in WRAPPERS else NEVER
+    if name == "footer" or (name in FRAME and not in_article):
+        return DOUBTFUL
     if name in {"body", "html", "main"} or not attributes:
-        return False
+        return READ
     hints = HINTS if in_article else HINTS | {"header"}
     names = [set(re.findall("[a-z]+", name)) for groups in _NAMED.findall(attributes) for name in "".join(groups).lower().split()]
-    return any(words & hints and words <= hints | PARTS for words in names)
+    return DOUBTFUL if any(words & hints and words <= hints | PARTS for words in names) else READ
 
 
-def line_blocks(page: str, read: frozenset = frozenset()) -> tuple[list[str], list[bool]]:
-    """The page's lines, one per block element, and whether each stands in an <article> or <main>.
+def markup(page: str):
+    """The tags and comments of a page: (begin, end, "/" for end tags, name, attributes), comments without a name.
 
-    Elements that begin at a place in ``read`` are never skipped. Character references are
-    decoded and white space within a line becomes one space.
+    If a quote in a tag is never closed, quotes mean nothing from there on. A tag that the
+    page's end cuts off reaches to the end.
+    """
+    at, tag, unclosed = 0, _TAG, set()
+    while start := _START.search(page, at):
+        found = tag.match(page, start.start())
+        if not found:
+            tag = _UNQUOTED_TAG
+            found = tag.match(page, start.start())
+        if not found:
+            yield start.start(), len(page), "", "", ""
+            return
+        closing, name, attributes = found[1], (found[2] or "").lower(), found[3] or ""
+        at = found.end()
+        if name in RAW and not closing and name not in unclosed:
+            end = _RAW_ENDS[name].search(page, at)
+            if end or name in {"script", "style"}:
+                at, name = end.start() if end else len(page), ""
+            else:
+                unclosed.add(name)
+        yield found.start(), at, closing, name, attributes
+
+
+class Outline:
+    """The elements of a page as they nest, and its text in pieces.
+
+    Element 0 is the page; all lists have one entry per element. Missing and misplaced end tags
+    are treated as browsers do.
     """
-    lines, inside, open_articles, skipped, depth, at, held = [], [], 0, None, 0, 0, []
-    total, unread, start, in_link = 0, {}, None, False      # characters outside links: of the page, of skipped elements
-
-    def end_line():
-        text = _SPACE.sub(" ", html.unescape("".join(held))).strip()
-        held.clear()
-        if text:
-            lines.append(text)
-            inside.append(open_articles > 0)
-
-    for token in _TOKEN.finditer(page):
-        text = page[at:token.start()]
-        size = 0 if in_link else len(text.strip())
-        total += size
-        if skipped is None:
-            held.append(text)
-        elif start is not None:
-            unread[start] += size
-        at = token.end()
-        closing, name, attributes = token[2], (token[3] or "").lower(), token[4]
-        if not name:
-            continue
-        in_link = not closing if name == "a" else in_link
-        if skipped == name == "p" and not closing:
-            skipped = None                  # a new paragraph ends the one before
-        if skipped is not None:
-            if name == skipped and not attributes.endswith("/"):
-                depth += -1 if closing else 1
-                if depth == 0:
-                    skipped = None
-            continue
+
+    def __init__(self, page: str):
+        self.names, self.parents, self.marks = [""], [0], [READ]
+        self.articles = [0]             # the outermost <article> or <main> around each element
+        self.sizes = [0]                # characters outside links that stand directly in it
+        self.pieces = []                # (element, text, characters outside links); None between lines
+        self._open, self._blocks, self._places = [0], [0], defaultdict(list)
+        at = 0
+        for begin, end, closing, name, attributes in markup(page):
+            self._read(page[at:begin])
+            at = end
+            if name and name not in INLINE:
+                self.pieces.append(None)
+            if closing:
+                self._end(name)
+            elif name and name not in VOID:
+                self._begin(name, attributes)
+        self._read(page[at:])
+
+    def _read(self, text: str) -> None:
+        element = self._open[-1]
+        if text and self.marks[element] != NEVER:
+            size = 0 if self._places["a"] else len(text.strip())
+            self.sizes[element] += size
+            self.pieces.append((element, text, size))
+
+    def _begin(self, name: str, attributes: str) -> None:
+        while name not in INLINE:
+            last = self.names[self._open[self._blocks[-1]]]
+            if last != "p" and name not in ENDED_BY.get(last, ()):
+                break
+            self._close(self._blocks[-1])
+        if attributes.endswith("/") or (name == "a" and "href" not in attributes.lower()):
+            return
+        parent = self._open[-1]
+        article = self.articles[parent]
         if name not in INLINE:
-            end_line()
-        if not closing and name not in VOID and token.start() not in read and _unread(name, attributes, open_articles > 0):
-            end_line()
-            if not attributes.endswith("/"):
-                skipped, depth = name, 1
-                start = token.start() if name not in UNREAD or name in WRAPPERS else None
-                unread[start] = 0
-        elif name in {"article", "main"}:
-            open_articles = max(0, open_articles + (-1 if closing else 1))
-    if skipped is None:
-        held.append(page[at:])
-    end_line()
-    total += len(page[at:].strip())
-    most = {place for place, size in unread.items() if 2 * size > total}
-    return line_blocks(page, read | most) if most else (lines, inside)
+            self._blocks.append(len(self._open))
+        self._places[name].append(len(self._open))
+        self._open.append(len(self.names))
+        self.articles.append(article or (len(self.names) if name in {"article", "main"} else 0))
+        self.marks.append(NEVER if self.marks[parent] == NEVER else _mark(name, attributes, article > 0))
+        self.names.append(name)
+        self.parents.append(parent)
+        self.sizes.append(0)
+
+    def _end(self, name: str) -> None:
+        if places := self._places[name]:
+            cells = [self._places[cell][-1] for cell in ("td", "th") if self._places[cell]]
+            outside = self._blocks[-1] if name in INLINE else max(cells, default=0) if name not in TABLE else 0
+            if places[-1] >= outside:
+                self._close(places[-1])
+
+    def _close(self, place: int) -> None:
+        while len(self._open) > place:
+            self._places[self.names[self._open.pop()]].pop()
+            if self._blocks[-1] == len(self._open):
+                self._blocks.pop()
+
+    def _sums(self, sizes: list[int]) -> list[int]:
+        """The size of each element with all that it holds."""
+        sums = list(sizes)
+        for element in range(len(sums) - 1, 0, -1):
+            sums[self.parents[element]] += sums[element]
+        return sums
+
+    def article(self) -> tuple[list[bool], bool]:
+        """Which elements belong to the article, and whether the page marks it as such."""
+        sums, everything = self._sums(self.sizes), range(1, len(self.names))
+        for least in (sums[0], sums[0] / 2):        # doubtful elements count only if no marked article has text without them
+            read = [True]
+            for e in everything:
+                read.append(read[self.parents[e]] and (self.marks[e] == READ or (self.marks[e] == DOUBTFUL and sums[e] > least)))
+            sizes = [size if is_read else 0 for size, is_read in zip(self.sizes, read, strict=True)]
+            marked = sum(size for size, article in zip(sizes, self.articles, strict=True) if article)
+            if marked:
+                break
+        sums = self._sums(sizes)
+        if 2 * marked >= sums[0] and any(self.articles):
+            return [is_read and article > 0 for is_read, article in zip(read, self.articles, strict=True)], True
+        # Most text stands elsewhere: articles beside the innermost container that holds most of it are teasers.
+        most = max((e for e in everything if self.names[e] in CONTAINERS and 2 * sums[e] > sums[0]), default=0)
+        inside = [most == 0]
+        for e in everything:
+            inside.append(e == most or inside[self.parents[e]])
+        return [is_read and (not article or inside[article]) for is_read, article in zip(read, self.articles, strict=True)], False
+
+
+def text_span(sizes: list[int], width: int = WINDOW_LINES) -> tuple[int, int]:
+    """The lines (first, stop) between the surge and the dive of the text outside links.
+
+    ``sizes`` has such characters by line. They are summed over windows of ``width`` lines
+    around each line; the text begins at the first window that has any and ends at the last.
+    Without any, all lines count.
+    """
+    totals, side = [0, *accumulate(sizes)], width // 2
+    full = [k for k in range(len(sizes)) if totals[min(k + side + 1, len(sizes))] > totals[max(k - side, 0)]]
+    return (full[0], full[-1] + 1) if full else (0, len(sizes))
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by newlines; empty if there is none.
 
-    On pages that mark their article only its lines count, elsewhere all that are left.
+    Character references are decoded and white space within a block becomes one space.
     """
-    lines, inside = line_blocks(page or "")
-    marked = any(inside)
-    return "\n".join(line for line, mark in zip(lines, inside, strict=True) if mark or not marked)
+    outline = Outline(page or "")
+    kept, marked = outline.article()
+    lines, sizes, held, size = [], [], [], 0
+    for piece in [*outline.pieces, None]:
+        if piece is None:
+            if line := _SPACE.sub(" ", html.unescape("".join(held))).strip():
+                lines.append(line)
+                sizes.append(size)
+            held, size = [], 0
+        elif kept[piece[0]]:
+            held.append(piece[1])
+            size += piece[2]
+    first, stop = (0, len(lines)) if marked else text_span(sizes)
+    return "\n".join(lines[first:stop])
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
