@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -268,3 +269,19 @@ def test_arc_files_become_warc_records(spark):
     assert (first.warc_type, first.url, first.date, bytes(first.payload)) == ("response", "http://a/", "2001-02-03T04:05:06Z", payload)
     assert (second.warc_type, second.refers_to, second.payload_digest) == ("revisit", first.record_id, hashlib.sha256(payload).hexdigest())
     assert {r.payload_bytes for r in archives.payload_summary(spark, path).collect()} == {len(payload)}
+
+
+def test_each_warc_record_is_a_gzip_member(spark, tmp_path):
+    payloads = [b"", b"WARC/1.1\r\n\r\n" * 30, os.urandom(17 << 20)]
+    records = spark.createDataFrame([("a", k, f"http://a/{k}", None, "20010203040506", None, b"", p, None) for k, p in enumerate(payloads)],
+                                    archives.ARC_RECORD).coalesce(1)
+    path = archives.write_warc(archives.with_warc_fields(records), f"{tmp_path}/warc", file_bytes=1)
+    files = sorted(tmp_path.glob("warc/volume=*/part-*"))
+    assert len(files) >= 2
+    for file in files:
+        data = file.read_bytes()
+        while data:
+            member = zlib.decompressobj(31)
+            assert member.decompress(data)[:5] in {b"WARC/", b""} and member.eof
+            data = member.unused_data
+    assert {(r.url, bytes(r.payload)) for r in archives.read_warc(spark, path).collect()} == {(f"http://a/{k}", p) for k, p in enumerate(payloads)}

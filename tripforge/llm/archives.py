@@ -7,7 +7,9 @@ content: the same archive always gives the same WARC records.
 """
 
 import gzip
+import io
 import re
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from tripforge.llm.shared import saved
 
 MIN_REVISIT_BYTES = 100     # shorter payloads are stored again rather than referred to
+FILE_BYTES = 128 << 20      # a WARC file's usual size
 
 # Header fields by version, for archives whose first record does not list them.
 FIELDS = {1: ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"],
@@ -78,9 +81,8 @@ def _parse(parse, layout: str):
     def files(batches):
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                rows = list(parse(path.as_py(), content.as_py()))
-                for k in range(0, len(rows), 2000):
-                    columns = zip(*rows[k:k + 2000], strict=True)
+                for rows in batched(parse(path.as_py(), content.as_py()), 200):
+                    columns = zip(*rows, strict=True)
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
     return files
 
@@ -114,11 +116,31 @@ def with_warc_fields(records: DataFrame) -> DataFrame:
             .withColumn("warc_type", F.when(F.col("refers_to").isNotNull(), "revisit").otherwise(plain)))
 
 
-def write_warc(records: DataFrame, path: str) -> str:
-    """Write records that have WARC fields as gzipped WARC 1.1 files below ``path``.
+def _compress(file_bytes: int):
+    """A function for mapInArrow that gives each record's gzip member without its last byte, and the number of the task's file for it.
 
-    A revisit stores the HTTP head alone. Spark's text writer puts the blank lines that
-    end a WARC record after each row, so the files can go to any store.
+    That byte belongs to the record's size and is 0 below 16 MB; larger records get an empty member after them.
+    """
+    def members(batches):
+        written = 0
+        for batch in batches:
+            packed, volumes = [], []
+            for record in batch.column("record"):
+                member = gzip.compress(record.as_py(), 6, mtime=0)
+                member += b"" if member.endswith(b"\0") else gzip.compress(b"", mtime=0)
+                packed.append(member[:-1])
+                volumes.append(written // file_bytes)
+                written += len(member)
+            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), pa.array(volumes, pa.int32())], names=["member", "volume"])
+    return members
+
+
+def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> str:
+    """Write records that have WARC fields as WARC 1.1 files below ``path``; the record that fills ``file_bytes`` is a file's last.
+
+    Each record is a gzip member of its own, so readers can start at any record. A revisit
+    stores the HTTP head alone. Spark's text writer puts the byte that ends a member after
+    each row, so the files can go to any store.
     """
     revisit = F.col("warc_type") == "revisit"
     length = F.octet_length("http_head") + F.when(revisit, 0).otherwise(F.octet_length("payload"))
@@ -130,31 +152,33 @@ def write_warc(records: DataFrame, path: str) -> str:
              F.when(revisit, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
              F.concat(F.lit("Content-Type: "), kind), F.concat(F.lit("Content-Length: "), length.cast("string")), F.lit("\r\n")]
     head = F.concat_ws("\r\n", *lines).cast("binary")        # fields without a value are left out
-    block = F.concat(head, "http_head", F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))
-    (records.select(block.cast("string").alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
+    record = F.concat(head, "http_head", F.when(revisit, F.lit(b"")).otherwise(F.col("payload")), F.lit(b"\r\n\r\n"))
+    (records.select(record.alias("record")).mapInArrow(_compress(file_bytes), "member binary, volume int")
+     .select(F.col("member").cast("string").alias("value"), "volume")
+     .write.partitionBy("volume").option("lineSep", "\0").text(path))
     return path
 
 
 def warc_records(name: str, data: bytes):
-    """Parse one WARC file, plain or gzipped; yields tuples in the order of ``WARC_RECORD``."""
-    data = gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data
-    at = 0
-    while (at := data.find(b"WARC/", at)) >= 0:
-        end = data.index(b"\r\n\r\n", at)
-        fields = {key.lower(): value.strip() for key, _, value in
-                  (line.partition(":") for line in data[at:end].decode("utf-8", "replace").split("\r\n")[1:])}
-        stop = end + 4 + int(fields["content-length"])
-        head, payload = _split_http(data[end + 4:stop])
+    """Parse one WARC file, plain or gzipped, record by record; yields tuples in the order of ``WARC_RECORD``."""
+    file = io.BytesIO(data)
+    file = gzip.GzipFile(fileobj=file) if data.startswith(b"\x1f\x8b") else file
+    while line := file.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        fields = {}
+        while line := file.readline().strip():
+            key, _, value = line.decode("utf-8", "replace").partition(":")
+            fields[key.lower()] = value.strip()
+        head, payload = _split_http(file.read(int(fields["content-length"])))
         yield (fields["warc-record-id"].strip("<>"), fields["warc-type"], fields.get("warc-target-uri"), fields.get("warc-date"),
                fields.get("warc-refers-to", "").strip("<>") or None, fields.get("warc-payload-digest", "").removeprefix("sha256:") or None,
                head, payload)
-        at = stop
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC files below ``path``; a revisit has no payload of its own."""
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
     return files.mapInArrow(_parse(warc_records, WARC_RECORD), WARC_RECORD)
 
 
@@ -162,9 +186,9 @@ def convert(files: DataFrame, path: str) -> DataFrame:
     """Convert ARC files to WARC below ``path``; returns the records that could not be parsed.
 
     ``files`` has ``path`` and ``content``. Unparsable stretches keep their bytes in
-    ``payload`` and say in ``problem`` what is wrong.
+    ``payload`` and say in ``problem`` what is wrong. The archives are parsed once.
     """
-    records = read_arc(files)
+    records = saved(read_arc(files), "arc-records")
     write_warc(with_warc_fields(records.filter("problem is null")), path)
     return records.filter("problem is not null")
 
