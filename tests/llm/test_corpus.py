@@ -161,7 +161,7 @@ def test_targets_stop_at_three_times_a_source():
     assert mixing.target_words([]) == [] and mixing.target_words([("a", 0)]) == [("a", 0, 0.0)]
 
 
-def test_leaks_with_edits_are_found_and_clean_texts_are_not(spark, docs, none):
+def test_leaks_with_edits_are_found_and_clean_texts_are_not(spark, docs, none, monkeypatch):
     rng = random.Random(4)
     item = words(rng, 40)
     edited = " ".join(w if k % 9 else "changed" for k, w in enumerate(item.split()))
@@ -172,6 +172,9 @@ def test_leaks_with_edits_are_found_and_clean_texts_are_not(spark, docs, none):
     assert {(r.doc_id, r.item_id) for r in found} == {(900, 1), (901, 1)}
     assert [(r.score, r.first_word, r.last_word) for r in found if r.doc_id == 900] == [(1.0, 50, 90)]
     assert decontaminate.drop_leaks(docs.union(dirty), benchmark).count() == docs.count()
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 1)       # a block for each item
+    assert sorted(decontaminate.leaks(docs.union(dirty), benchmark).collect()) == sorted(found)
+    assert decontaminate.drop_leaks(docs.union(dirty), benchmark).count() == docs.count()
     assert decontaminate.leaks(none, benchmark).count() == 0 and decontaminate.leaks(docs, benchmark.limit(0)).count() == 0
 
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripforge.llm.shared import plain_words
+from tripforge.llm.shared import plain_words, saved
 
 NGRAM = 2
 MIN_WORDS = 3           # words that the alignment must keep, less its edits, however short the item
@@ -130,22 +130,18 @@ def item_blocks(benchmark: DataFrame):
         yield rows
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> F.Column:
-    """A column with the benchmark items that each text of ``docs`` holds, as an array of ``MATCHES``.
+def leaked_items(docs: DataFrame, rows: list[tuple], text_col: str = "text") -> F.Column:
+    """A column with those of the benchmark items ``rows`` that each text of ``docs`` holds, as an array of ``MATCHES``.
 
     ``first_word`` and ``last_word`` bound the copy in the document's words. The array is
     empty for null, empty and clean texts. Items of fewer than ``MIN_WORDS`` words have
     no seeds and are never reported. Documents are counted in full to find common n-grams.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    found = [F.array().cast(MATCHES)]
-    for rows in item_blocks(benchmark):
-        items = Items(rows)
-        held = _for_each_text(items.shared_ngrams, "array<bigint>")
-        counts = docs.select(F.explode(held(text)).alias("gram")).groupBy("gram").count()
-        items.choose_seeds({row["gram"]: row["count"] for row in counts.toLocalIterator()})
-        found.append(_for_each_text(items.matches, MATCHES)(text))
-    return F.concat(*found)
+    text, items = F.coalesce(F.col(text_col), F.lit("")), Items(rows)
+    held = _for_each_text(items.shared_ngrams, "array<bigint>")
+    counts = docs.select(F.explode(held(text)).alias("gram")).groupBy("gram").count()
+    items.choose_seeds({row["gram"]: row["count"] for row in counts.toLocalIterator()})
+    return _for_each_text(items.matches, MATCHES)(text)
 
 
 def _for_each_text(find, kind: str):
@@ -156,11 +152,23 @@ def _for_each_text(find, kind: str):
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row for each benchmark item found in a document: ``doc_id``, ``item_id``, ``score``, ``first_word``, ``last_word``."""
-    return (docs.select("doc_id", F.explode(leaked_items(docs, benchmark)).alias("leak"))
-            .select("doc_id", "leak.*"))
+    """One row for each benchmark item found in a document: ``doc_id``, ``item_id``, ``score``, ``first_word``, ``last_word``.
+
+    The benchmark is compared block by block, and each block's finds are written before the
+    next begins, so no task ever holds more than one block. Repeated rows are each reported.
+    """
+    found = docs.select("doc_id", F.explode(F.array().cast(MATCHES)).alias("leak")).limit(0)
+    for rows in item_blocks(benchmark):
+        found = found.union(saved(docs.select("doc_id", F.explode(leaked_items(docs, rows)).alias("leak")), "leaks"))
+    return found.select("doc_id", "leak.*")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item, with the same columns."""
-    return docs.filter(F.size(leaked_items(docs, benchmark)) == 0)
+    """``docs`` without those that hold a benchmark item, with the same columns; of repeated rows all stay or go.
+
+    What each block of the benchmark leaves is written before the next begins.
+    """
+    for block, rows in enumerate(item_blocks(benchmark)):
+        docs = saved(docs, "without-leaks") if block else docs
+        docs = docs.filter(F.size(leaked_items(docs, rows)) == 0)
+    return docs
