@@ -90,7 +90,7 @@ class WordEncoder:
         """Little-endian uint32 ids of each text, followed by the end id. Null counts as empty."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = split.flatten().dictionary_encode()
-        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
+        distinct, which = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()    # to_pylist is slower
         self._learn(distinct)
         coded = [self.known[word] for word in distinct]
         table = np.frombuffer(b"".join(coded), "<u4")
