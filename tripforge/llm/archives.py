@@ -126,7 +126,7 @@ def _compress(file_bytes: int):
         for batch in batches:
             packed, volumes = [], []
             for record in batch.column("record"):
-                member = gzip.compress(record.as_py(), 6, mtime=0)
+                member = gzip.compress(record.as_py(), 1, mtime=0)
                 member += b"" if member.endswith(b"\0") else gzip.compress(b"", mtime=0)
                 packed.append(member[:-1])
                 volumes.append(written // file_bytes)
