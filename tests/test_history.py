@@ -56,3 +56,13 @@ def test_loads_can_come_again(spark, store):
 
 def test_no_events_give_an_empty_table(spark, store):
     assert history.merge_loads(spark, {"telemetry": history.table_rows(frame(spark, []))}, "none", store).count() == 0
+
+
+def test_events_are_shuffled_once(spark, store, capsys):
+    # Made-up events; with three rows to a part, the day has several parts.
+    rows = [event(f"bus{k % 5}", f"e{k % 10}", f"{8 + k % 5:02}:00:00Z", 45.0) for k in range(20)]
+    history.merge_loads(spark, {"telemetry": history.table_rows(frame(spark, rows))}, "one", store)
+    merged = history.merged_events(history.received_rows(spark, store).filter("status = 'valid'"), part_rows=3)
+    merged.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted((r.eventId, r.n_telemetry) for r in merged.collect()) == [(f"e{k}", 2) for k in range(10)]

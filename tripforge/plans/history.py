@@ -2,7 +2,7 @@
 
 Layout below a ``store`` folder:
 
-- ``received/source=<s>/load=<l>``: every row of a load as it was read, once. Its partition ``status`` is
+- ``received/source=<s>/load=<l>``: every row of a load as it was read, once and in the order it came in. Its ``status`` is
   ``valid``, ``rejected`` (with ``reasons``) or ``undecodable`` (with its ``content``); each row has its ``place`` in the source.
 - ``events``: the central table, one row per different event, by day.
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tripforge.functions import utc_day
 from tripforge.operators.prepare import normalize_events, validate_events, with_event_time
+from tripforge.operators.tracks import slice_of
 from tripforge.schema import EVENT_FIELDS, MESSAGE_FIELDS, TELEMETRY_SCHEMA
 from tripforge.sources.landing import parse_json_lines
 from tripforge.sources.messages import decode_messages
@@ -24,7 +25,10 @@ from tripforge.sources.messages import decode_messages
 SOURCES = {"telemetry": "n_telemetry", "messages": "n_messages", "lines": "n_lines"}
 
 _FIELDS = ", ".join(f"{new} {TELEMETRY_SCHEMA[old].dataType.simpleString()}" for old, new in zip(MESSAGE_FIELDS, EVENT_FIELDS, strict=True))
-RECEIVED = f"{_FIELDS}, event_ts timestamp, reasons array<string>, place string, content string, source string, load string, status string, day date"
+RECEIVED = f"{_FIELDS}, event_ts timestamp, reasons array<string>, place string, content string, status string, day date, source string, load string"
+
+# Rows of one day that are compared in one task; busier days are split.
+PART_ROWS = 250_000
 
 
 def table_rows(telemetry: DataFrame) -> DataFrame:
@@ -61,13 +65,13 @@ def receive(rows: DataFrame, source: str, load: str, store: str) -> DataFrame:
     day = F.when(status == "valid", utc_day(F.col("event_ts")))
     (checked.select(*EVENT_FIELDS, "event_ts", F.when(status == "rejected", F.col("reasons")).alias("reasons"), "place", "content",
                     status.alias("status"), day.alias("day"))
-     .write.mode("overwrite").partitionBy("status", "day").parquet(path))
+     .write.mode("overwrite").option("compression", "zstd").parquet(path))
     return touched_days(spark, store, source, load).union(spark.createDataFrame(before, "day date")).distinct()
 
 
 def received_rows(spark: SparkSession, store: str) -> DataFrame:
-    """Everything received so far; filters on ``source``, ``load``, ``status`` and ``day`` skip whole folders."""
-    spark.createDataFrame([], RECEIVED).write.mode("ignore").partitionBy("source", "load", "status", "day").parquet(f"{store}/received")
+    """Everything received so far; filters on ``source`` and ``load`` skip whole folders, one on ``day`` the files that hold other days."""
+    spark.createDataFrame([], RECEIVED).write.mode("ignore").partitionBy("source", "load").parquet(f"{store}/received")
     return spark.read.schema(RECEIVED).parquet(f"{store}/received")
 
 
@@ -77,6 +81,19 @@ def touched_days(spark: SparkSession, store: str, source: str, load: str) -> Dat
     return rows.filter((F.col("source") == source) & (F.col("load") == load) & (F.col("status") == "valid")).select("day").distinct()
 
 
+def merged_events(received: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """One row per ``day`` and different event, with its number of copies from each source.
+
+    Equal events meet in the part of a day that their bus and hour belong to. Rows are shuffled once, so that
+    each part can also be written from where it is. Days with more than ``part_rows`` rows have several parts.
+    """
+    busiest = received.groupBy("day").count().agg(F.max("count")).first()[0] or 0
+    part = F.pmod(F.hash("busId", slice_of(F.col("event_ts"))), F.lit(1 + busiest // part_rows))
+    copies = [F.count_if(F.col("source") == source).alias(name) for source, name in SOURCES.items()]
+    return (received.withColumn("_part", part).repartition("day", "_part")
+            .groupBy("day", "_part", *EVENT_FIELDS, "event_ts").agg(*copies).drop("_part"))
+
+
 def rebuild_days(spark: SparkSession, store: str, days: list) -> None:
     """Write the central table's partitions of ``days`` anew; others keep their files.
 
@@ -84,11 +101,9 @@ def rebuild_days(spark: SparkSession, store: str, days: list) -> None:
     readers pass over: it lets a day that lost all its events be written too.
     """
     received = received_rows(spark, store).filter((F.col("status") == "valid") & F.col("day").isin(days))
-    copies = [F.count_if(F.col("source") == source).alias(name) for source, name in SOURCES.items()]
-    events = received.groupBy(*EVENT_FIELDS, "event_ts", "day").agg(*copies)
     marks = spark.createDataFrame([(day,) for day in days], "day date")
-    (events.unionByName(marks, allowMissingColumns=True).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(f"{store}/events"))
+    (merged_events(received.unionByName(marks, allowMissingColumns=True))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd").partitionBy("day").parquet(f"{store}/events"))
 
 
 def central_events(spark: SparkSession, store: str) -> DataFrame:
