@@ -188,7 +188,7 @@ def convert(files: DataFrame, path: str) -> DataFrame:
     ``files`` has ``path`` and ``content``. Unparsable stretches keep their bytes in
     ``payload`` and say in ``problem`` what is wrong. The archives are parsed once.
     """
-    records = saved(read_arc(files), "arc-records")
+    records = saved(read_arc(files), "arc-records", compression="zstd")
     write_warc(with_warc_fields(records.filter("problem is null")), path)
     return records.filter("problem is not null")
 
