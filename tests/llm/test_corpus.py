@@ -125,6 +125,8 @@ def test_token_files_round_trip(spark, docs, none, rows, bits):
     assert all(a.start + a.n_tokens == b.start for a, b in zip(got, got[1:], strict=False))
     assert Counter((r.doc_id, bytes(r.ids)) for r in got) == Counter(
         (r[0], np.array([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 1], "<u4").tobytes()) for r in rows)
+    portions = token_planes.write_tokens(docs, new_folder(spark, "tokens"), path, plane_bits=bits, known_words=10, portion=3)
+    assert sorted(token_planes.read_tokens(spark, portions).collect(), key=lambda r: r.start) == got
     empty = token_planes.write_tokens(none, new_folder(spark, "tokens"), path)
     assert token_planes.read_tokens(spark, empty).count() == 0
 
@@ -150,6 +152,13 @@ def test_mix_reaches_targets_without_over_repeating(docs, none, rows):
     assert mixing.apply_mix(docs).columns == docs.columns
 
 
+def test_mix_keeps_one_python_worker_per_task(docs, capsys):
+    mixing.mixed_words(docs).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython [") == 2 and "source_size" in plan       # once in each of two stages
+    assert not [line for line in plan.splitlines() if "ExistingRDD" in line and "source_size" in line]
+
+
 def test_small_sources_get_their_share(spark):
     rows = [(k, words(random.Random(k), 120), f"s{k:02}") for k in range(60)] + [(60, "one two three", "tiny")]
     got = mixing.mixed_words(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()

@@ -12,6 +12,7 @@ that also the smallest source gets its share.
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,8 +72,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
     plan = target_words([tuple(row) for row in sizes], weights)
     kind = rows.schema["source"].dataType.simpleString()
-    sources = F.broadcast(spark.createDataFrame([(k, *row) for k, row in enumerate(plan)],
-                                                f"number int, name {kind}, source_size long, target double"))
+    names, source_sizes, goals = zip(*plan, strict=True) if plan else ([], [], [])
+    table = pa.table({"number": range(len(plan)), "name": names, "source_size": source_sizes, "target": goals})    # unlike a list, needs no Python workers
+    sources = F.broadcast(spark.createDataFrame(table, f"number int, name {kind}, source_size long, target double"))
     documents = rows.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
     targets = np.array([target for _, _, target in plan])
@@ -83,6 +85,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     def source_at(point: pd.Series) -> pd.Series:
         return pd.Series(np.minimum(np.searchsorted(share_ends, point, "right"), last).astype("int32"))
 
+    # Otherwise Spark repeats the call in a filter for the join below, and each task keeps two Python workers at once.
+    source_at = source_at.asNondeterministic()
+
     n_slots = -int(-targets.sum() // BLOCK_WORDS)
     point = F.pmod(F.pmod("id", F.lit(1 << 31)) * F.lit(GOLDEN), F.lit(1 << 31)) / F.lit(float(1 << 31))
     slots = spark.range(n_slots).select(

@@ -112,12 +112,13 @@ def _encoder(path: str, end_id: int, known_words: int) -> WordEncoder:
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id_col: str = "doc_id",
-                 text_col: str = "text", plane_bits: int = 8, known_words: int = KNOWN_WORDS) -> str:
+                 text_col: str = "text", plane_bits: int = 8, known_words: int = KNOWN_WORDS, portion: int = PORTION) -> str:
     """Encode ``docs`` with the tokenizer file ``tokenizer`` and write them below ``path``.
 
     Every document gets ``end_id`` after its last id, so null and empty texts have one id.
     Documents stand in ascending order of ``id_col``, null first; repeated ids stand together.
-    Fewer ``known_words`` save memory in the Python workers and cost time.
+    Fewer ``known_words`` and a smaller ``portion`` of texts encoded at once save memory in the
+    Python workers and cost time. All words of a portion are remembered, however many they are.
     """
     def pack(batches):
         encoder, shard = _encoder(tokenizer, end_id, known_words), TaskContext.get().partitionId()
@@ -131,8 +132,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id
             return pa.RecordBatch.from_pylist([row], schema=layout)
 
         for batch in batches:
-            for k in range(0, batch.num_rows, PORTION):
-                part = batch.slice(k, PORTION)
+            for k in range(0, batch.num_rows, portion):
+                part = batch.slice(k, portion)
                 for doc_id, data in zip(part.column(0).to_pylist(), encoder.encode(part.column(1)), strict=True):
                     ids.append(doc_id)
                     coded.append(data)
