@@ -218,6 +218,19 @@ def test_toxicity_holds_on_unseen_documents(spark, none):
     assert np.mean([k in kept for k in range(1500) if k % 5]) > 0.99 and np.mean([k in kept for k in range(0, 1500, 5)]) < 0.5
 
 
+def test_rare_toxic_words_do_not_lower_the_share_of_toxic_texts():
+    rng = np.random.default_rng(3)
+
+    def text(toxic):      # word numbers; 0 to 9 stand for common insults and 10 to 409 for rare ones
+        insults = np.r_[rng.choice(10, 2, replace=False), rng.choice(np.arange(10, 410), 4, replace=False)] if toxic else []
+        return np.unique(np.r_[insults, rng.integers(1000, 3000, 30)].astype("u4"))
+
+    weights, bias = toxicity.fit([text(True) for _ in range(800)], [text(k % 10 == 0) for k in range(6000)], prior=0.1)
+    caught, alarms = (np.mean([1 / (1 + np.exp(-weights[text(toxic)].sum() - bias)) >= toxicity.THRESHOLD for _ in range(500)])
+                      for toxic in (True, False))
+    assert caught > 0.97 and alarms < 0.01
+
+
 def test_recurring_templates_go_and_prose_stays(spark, none):
     rng = random.Random(9)
     texts = [f"{words(rng, 12)}\nPosted by user{k} on 2024-01-{k:02}\n{words(rng, 20)}" for k in range(1, 21)]

@@ -50,9 +50,12 @@ def fit(positive: list, unlabelled: list, prior: float, steps: int = 300, rate:
     telling = np.abs(toxic_texts / n_pos - other_texts / n_unl) >= MIN_CONTRAST * error
     signs = telling & (toxic_texts / n_pos > other_texts / n_unl)
     if signs.any():
-        # Unlabelled texts hold a sign of toxicity at least as often as the toxic ones among them do.
-        often = (other_texts[signs] + np.sqrt(other_texts[signs] + 1)) / n_unl
-        prior = min(prior, float((often / (toxic_texts[signs] / n_pos)).min()))
+        # Unlabelled texts hold a sign of toxicity at least as often as the toxic ones among them do. The sign that
+        # bounds the prior most surely counts: among many rare words, some are missing there by chance.
+        often = (other_texts[signs] + 1) / n_unl / (toxic_texts[signs] / n_pos)
+        spread = np.sqrt(1 / (other_texts[signs] + 1) + 1 / toxic_texts[signs])
+        surest = np.argmin(often * np.exp(MIN_CONTRAST * spread))
+        prior = min(prior, float(often[surest] * np.exp(spread[surest])))
         base = float(np.log(prior / max(1 - prior, 1e-6)))
     texts = [row[telling[row]] for row in positive + unlabelled]
     owner = np.repeat(np.arange(len(texts)), [len(row) for row in texts])
